@@ -1,0 +1,13 @@
+"""Distance expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def euclidean(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """Euclidean distance between (x1, y1) and (x2, y2), written as sqrt(dx*dx + dy*dy)."""
+    dx = x1 - x2
+    dy = y1 - y2
+    return F.sqrt(dx * dx + dy * dy)
