@@ -11,20 +11,28 @@ set with ``SparkContext.setCheckpointDir``), which must be shared storage on a c
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``), because
+    every executor must reach it. Only a local-mode session, where driver and executors
+    share one machine, gets a fresh temporary folder when none is set.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (shared storage) on the session"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to shared storage on the session"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
