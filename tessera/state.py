@@ -52,6 +52,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when Spark finished writing ``folder``."""
     return path_exists(spark, f"{folder}/_SUCCESS")

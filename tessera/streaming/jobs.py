@@ -29,18 +29,21 @@ from tessera.functions.time import utc_day, utc_hour_start
 from tessera.operators import kmeans as km
 from tessera.sources.tables import read_table
 from tessera.sources.text import accepted, adjacency_lines, edge_lines, family_lines, rejected
-from tessera.state import new_state_dir
+from tessera.state import is_folder, new_state_dir
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the rows of ``<tables_dir>/<name>.parquet`` (and later files matching it)."""
+    """Stream the rows of the table ``<tables_dir>/<name>.parquet``.
+
+    When that path is a folder, every Parquet file landing in it is a new part of the
+    stream; when it is a single file, the stream holds that file.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = read_table(spark, tables_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(tables_dir)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _run(writer, state_dir: str) -> None:
