@@ -98,3 +98,21 @@ def test_sinks_round_trip(spark, scratch):
     assert [r.value for r in spark.read.text(f"{scratch}/lines").collect()] == ["(1,2)"]
     back = sinks.snapshot(spark, df, f"{scratch}/snap")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_job_runner_writes_text_and_quarantine(spark, data_root, scratch):
+    import pytest
+    from tessera.plans.jobs import run
+    folder = str(data_root / "sf0.001")
+    run("degree_distribution", spark, folder, scratch)
+    lines_out = [r.value for r in spark.read.text(f"{scratch}/degree_distribution").collect()]
+    assert lines_out and all(len(v.split("\t")) == 2 for v in lines_out)
+    report = run("ingest_edge_lines", spark, str(data_root / "odd"), scratch)
+    assert report["quarantined"] > 0
+    with pytest.raises(ValueError):
+        run("ingest_edge_lines", spark, str(data_root / "odd"), f"{scratch}/strict", strict=True)
+    run("kmeans", spark, folder, scratch)
+    assert all(v.startswith("(") for v in (r.value for r in spark.read.text(f"{scratch}/kmeans").collect()))
+    run("bfs_partition", spark, folder, scratch)
+    sizes = dict(v.split("\t") for v in (r.value for r in spark.read.text(f"{scratch}/bfs_partition").collect()))
+    assert sum(map(int, sizes.values())) == spark.read.parquet(f"{scratch}/bfs_partition_labels").count()
