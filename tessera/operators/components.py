@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.layout import keyed_cache
 from tessera.state import RoundStore
 
 
@@ -27,7 +28,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
         both = canon.select(F.col("a").alias("u"), F.col("b").alias("v")) \
             .unionByName(canon.select(F.col("b").alias("u"), F.col("a").alias("v")))
         store.save("links", 0, both)
-    links = store.load("links", 0)
+    links = keyed_cache(spark, store.load("links", 0), "u")
 
     if not store.done("labels", 0):
         vertices = links.select(F.col("u").alias("id")).distinct()
@@ -56,6 +57,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
             .filter(F.col("label") != F.col("old")).limit(1).count()
         store.write_note(f"stable-{r + 1:05d}", "yes" if changed == 0 else "no")
         r += 1
+    links.unpersist()
     return store.load("labels", r).select("id", F.col("label").alias("component"))
 
 
@@ -75,7 +77,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, state_dir: str, iterations:
         out = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
         store.save("links", 0, weighted.join(out, "src")
                    .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
-    links = store.load("links", 0)
+    links = keyed_cache(spark, store.load("links", 0), "src")
     if not store.done("ranks", 0):
         vertices = links.select(F.col("src").alias("id")) \
             .unionByName(links.select(F.col("dst").alias("id"))).distinct()
@@ -86,11 +88,14 @@ def pagerank(spark: SparkSession, edges: DataFrame, state_dir: str, iterations:
         n = vertices.count()
         store.save("ranks", 0, vertices.select("id", "has_out", F.lit(1.0 / n).alias("rank")))
     n = store.load("ranks", 0).count()
+    dangling = None
     for it in range(1, iterations + 1):
         if store.done("ranks", it):
+            dangling = None
             continue
         ranks = store.load("ranks", it - 1)
-        dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+        if dangling is None:
+            dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         incoming = (
             links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -102,5 +107,10 @@ def pagerank(spark: SparkSession, edges: DataFrame, state_dir: str, iterations:
             (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
             .alias("rank"),
         )
-        store.save("ranks", it, nxt)
+        # The next iteration's dangling total is gathered while this one is written.
+        seen = store.save_observed(
+            "ranks", it, nxt,
+            dangling=F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)))
+        dangling = seen["dangling"]
+    links.unpersist()
     return store.load("ranks", iterations).select("id", "rank")

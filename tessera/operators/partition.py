@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.layout import keyed_cache
 from tessera.state import RoundStore
 
 
@@ -51,7 +52,7 @@ def seeded_bfs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, state_di
     if not store.done("edges", 0):
         store.save("edges", 0, edges.select("src", "dst").filter(
             F.col("src").isNotNull() & F.col("dst").isNotNull()))
-    graph = store.load("edges", 0)
+    graph = keyed_cache(spark, store.load("edges", 0), "src")
 
     if not store.done("labels", 0):
         store.save("labels", 0, seeds.select("id").filter(F.col("id").isNotNull()).distinct()
@@ -59,12 +60,12 @@ def seeded_bfs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, state_di
 
     hop = 0
     while max_hops is None or hop < max_hops:
-        frontier = store.load("labels", hop)
         if store.done("labels", hop + 1):
             hop += 1
             continue
-        if frontier.isEmpty():
+        if hop > 0 and store.load("labels", hop).isEmpty():
             break
+        frontier = store.load("labels", hop)
         hop += 1
         visited = spark.read.parquet(*[store.folder("labels", r) for r in range(hop)])
         candidates = (
@@ -74,8 +75,11 @@ def seeded_bfs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, state_di
         )
         reached = candidates.join(visited.select("id"), "id", "left_anti") \
             .withColumn("depth", F.lit(hop))
-        store.save("labels", hop, reached)
+        # Count the round's rows while writing it; an empty round ends the search.
+        if store.save_observed("labels", hop, reached, n=F.count(F.lit(1)))["n"] == 0:
+            break
 
+    graph.unpersist()
     last = hop
     return spark.read.parquet(*[store.folder("labels", r) for r in range(last + 1)]) \
         .select("id", "label", F.col("depth").cast("int").alias("depth"))
@@ -156,7 +160,7 @@ def propagate(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     store = RoundStore(spark, state_dir)
     if not store.done("edges", 0):
         store.save("edges", 0, edges.select("src", "dst"))
-    graph = store.load("edges", 0)
+    graph = keyed_cache(spark, store.load("edges", 0), "src")
     if not store.done("values", 0):
         store.save("values", 0, vertices.select("id", "value"))
     for r in range(1, rounds + 1):
@@ -171,4 +175,5 @@ def propagate(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
         nxt = state.join(messages, "id", "left") \
             .select("id", update(F.col("value"), F.col("msg")).alias("value"))
         store.save("values", r, nxt)
+    graph.unpersist()
     return store.load("values", rounds)

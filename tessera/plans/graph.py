@@ -9,7 +9,7 @@ from tessera.functions.time import iso_week_start, utc_day
 from tessera.operators import adjacency as adj
 from tessera.operators import components, degrees, partition
 from tessera.plans import inputs
-from tessera.state import new_state_dir
+from tessera.state import RoundStore, new_state_dir
 
 
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,12 +98,27 @@ def first_seeds_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           ["line_no"]).select("file", "line_no", "id")
 
 
+def _adjacency_run(spark: SparkSession, tables_dir: str, job: str, state_dir: str | None):
+    """A run folder plus the valid adjacency lines parsed once and saved in it.
+
+    Seeds, edges and vertex sets of a run all come from this one saved copy, so the
+    text is parsed once per run and a resumed run sees exactly the same input.
+    """
+    state_dir = state_dir or new_state_dir(spark, job)
+    store = RoundStore(spark, state_dir)
+    if not store.done("adjacency", 0):
+        store.save("adjacency", 0, inputs.adjacency(spark, tables_dir))
+    return state_dir, store.load("adjacency", 0)
+
+
+def _seeds(adjacency: DataFrame, n: int) -> DataFrame:
+    return partition.first_rows_per_group(adjacency, n, "file", ["line_no"]).select("id").distinct()
+
+
 def bfs_partition_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each vertex's breadth-first seed label and depth (8 hops, smallest nearest seed)."""
-    return partition.bfs_partition(
-        spark, inputs.adjacency(spark, tables_dir), inputs.seeds_per_file(spark, tables_dir, 10),
-        state_dir or new_state_dir(spark, "bfs_partition"), max_hops=8,
-    )
+    state_dir, a = _adjacency_run(spark, tables_dir, "bfs_partition", state_dir)
+    return partition.bfs_partition(spark, a, _seeds(a, 10), f"{state_dir}/bfs", max_hops=8)
 
 
 def bfs_partition(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -114,10 +129,8 @@ def bfs_partition(spark: SparkSession, tables_dir: str, state_dir: str | None =
 def max_label_partition_labels(spark: SparkSession, tables_dir: str,
                                state_dir: str | None = None) -> DataFrame:
     """Each listed vertex's label from spreading over listed vertices (6 hops, largest seed)."""
-    return partition.max_label_partition(
-        spark, inputs.adjacency(spark, tables_dir), inputs.seeds_per_file(spark, tables_dir, 5),
-        state_dir or new_state_dir(spark, "max_label_partition"), max_hops=6,
-    )
+    state_dir, a = _adjacency_run(spark, tables_dir, "max_label_partition", state_dir)
+    return partition.max_label_partition(spark, a, _seeds(a, 5), f"{state_dir}/spread", max_hops=6)
 
 
 def max_label_partition(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -127,10 +140,9 @@ def max_label_partition(spark: SparkSession, tables_dir: str, state_dir: str | N
 
 def edge_partition_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each edge endpoint's label from spreading over all endpoints (6 hops, largest seed)."""
-    return partition.edge_partition(
-        spark, inputs.adjacency_edges(spark, tables_dir), inputs.seeds_per_file(spark, tables_dir, 5),
-        state_dir or new_state_dir(spark, "edge_partition"), max_hops=6,
-    )
+    state_dir, a = _adjacency_run(spark, tables_dir, "edge_partition", state_dir)
+    return partition.edge_partition(spark, adj.adjacency_to_edges(a), _seeds(a, 5),
+                                    f"{state_dir}/spread", max_hops=6)
 
 
 def edge_partition(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -140,19 +152,18 @@ def edge_partition(spark: SparkSession, tables_dir: str, state_dir: str | None =
 
 def partition_edge_cut(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Edges within and between the listed-vertex partitions."""
-    a = inputs.adjacency(spark, tables_dir)
+    state_dir, a = _adjacency_run(spark, tables_dir, "partition_edge_cut", state_dir)
     listed = adj.listed_ids(a)
     edges = adj.adjacency_to_edges(a).join(listed.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    labels = max_label_partition_labels(spark, tables_dir, state_dir)
+    labels = partition.max_label_partition(spark, a, _seeds(a, 5), f"{state_dir}/spread", max_hops=6)
     return partition.edge_cut(edges, labels)
 
 
 def seeded_hop_distance(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Breadth-first search from the partition seeds run to completion."""
-    return partition.seeded_bfs(
-        spark, inputs.adjacency_edges(spark, tables_dir), inputs.seeds_per_file(spark, tables_dir, 10),
-        state_dir or new_state_dir(spark, "seeded_hop_distance"), max_hops=None, prefer="min",
-    )
+    state_dir, a = _adjacency_run(spark, tables_dir, "seeded_hop_distance", state_dir)
+    return partition.seeded_bfs(spark, adj.adjacency_to_edges(a), _seeds(a, 10), f"{state_dir}/bfs",
+                                max_hops=None, prefer="min")
 
 
 def connected_components(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -99,6 +99,17 @@ class RoundStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def save_observed(self, name: str, round_no: int, df: DataFrame, **metrics: Column) -> dict:
+        """Write one round and return aggregate ``metrics`` gathered while writing it.
+
+        The metrics ride along the write (``DataFrame.observe``), so no second pass over
+        the data is needed to learn, say, how many rows the round produced.
+        """
+        observation = Observation(f"{name}-{round_no}-{uuid.uuid4().hex[:8]}")
+        observed = df.observe(observation, *[expr.alias(key) for key, expr in metrics.items()])
+        observed.write.mode("overwrite").parquet(self.folder(name, round_no))
+        return dict(observation.get)
+
     def load(self, name: str, round_no: int) -> DataFrame:
         return self.spark.read.parquet(self.folder(name, round_no))
 
