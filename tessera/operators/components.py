@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.layout import keyed_cache
+from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
 from tessera.state import RoundStore
 
 
@@ -28,7 +29,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
         both = canon.select(F.col("a").alias("u"), F.col("b").alias("v")) \
             .unionByName(canon.select(F.col("b").alias("u"), F.col("a").alias("v")))
         store.save("links", 0, both)
-    links = keyed_cache(spark, store.load("links", 0), "u")
+    saved = store.load("links", 0)
+    if not store.done("hubs", 0):
+        store.save("hubs", 0, hot_keys(spark, saved, "u"))
+    hubs = store.load("hubs", 0)
+    links = keyed_cache(spark, salt_rows(saved, "u", hubs, ["v"]), ["u", "salt"])
 
     if not store.done("labels", 0):
         vertices = links.select(F.col("u").alias("id")).distinct()
@@ -43,7 +48,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
             raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
         labels = store.load("labels", r)
         neighbour_min = (
-            links.join(labels.withColumnRenamed("id", "u"), "u")
+            copy_per_salt(labels.withColumnRenamed("id", "u"), "u", hubs).join(links, ["u", "salt"])
             .groupBy(F.col("v").alias("id"))
             .agg(F.min("label").alias("nmin"))
         )
@@ -77,7 +82,11 @@ def pagerank(spark: SparkSession, edges: DataFrame, state_dir: str, iterations:
         out = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
         store.save("links", 0, weighted.join(out, "src")
                    .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
-    links = keyed_cache(spark, store.load("links", 0), "src")
+    saved = store.load("links", 0)
+    if not store.done("hubs", 0):
+        store.save("hubs", 0, hot_keys(spark, saved, "src"))
+    hubs = store.load("hubs", 0)
+    links = keyed_cache(spark, salt_rows(saved, "src", hubs, ["dst"]), ["src", "salt"])
     if not store.done("ranks", 0):
         vertices = links.select(F.col("src").alias("id")) \
             .unionByName(links.select(F.col("dst").alias("id"))).distinct()
@@ -97,7 +106,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, state_dir: str, iterations:
         if dangling is None:
             dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         incoming = (
-            links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+            copy_per_salt(ranks.select(F.col("id").alias("src"), "rank"), "src", hubs)
+            .join(links, ["src", "salt"])
             .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )

@@ -6,13 +6,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def keyed_cache(spark: SparkSession, df: DataFrame, key: str) -> DataFrame:
+def keyed_cache(spark: SparkSession, df: DataFrame, key: str | list[str]) -> DataFrame:
     """Hash-partition ``df`` by ``key`` once and keep it (memory, spilling to disk).
 
     A loop that joins this table on ``key`` every round then shuffles only the other,
-    smaller side to match; the big table keeps its partitioning between rounds. Lost
+    smaller side to match; the big table keeps its partitioning between rounds. Pass
+    ``[key, "salt"]`` for a table salted by :mod:`tessera.operators.skew`, so that a hot
+    key's rows spread over several partitions. Lost
     blocks are rebuilt from the table's lineage, which starts at a saved snapshot.
     Callers unpersist it when the loop ends.
     """
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = [key] if isinstance(key, str) else key
+    return df.repartition(n, *keys).persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,17 +1,19 @@
 """Sparse matrices as coordinate rows ``(i, j, v)``.
 
 The product joins M's column index to N's row index and sums the products per cell,
-all in one plan: a shuffle on the inner index for the join (adaptive execution splits
-a partition when an inner index is far denser than the rest), then a partial sum
-before the shuffle on the cell. A cell exists exactly when some pair contributes to it,
+all in one plan: a shuffle on the inner index for the join, then a partial sum before
+the shuffle on the cell. Inner indices far denser than the rest are found first (one
+aggregate over M) and salted, so each is split across several join tasks. A cell exists exactly when some pair contributes to it,
 so a sum that cancels to zero is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
+
 
 def matrix_rows(entries: DataFrame, name: str) -> DataFrame:
     """Entries of one matrix (exact name match) with a non-null value."""
@@ -28,20 +30,34 @@ def consolidate(entries: DataFrame) -> DataFrame:
     )
 
 
-def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
-    """``(i, j, v)``: every product of an M entry with an N entry where M.j = N.i."""
+def partial_products(m: DataFrame, n: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """``(i, j, v)``: every product of an M entry with an N entry where M.j = N.i.
+
+    ``hot`` (``(k, n_salts)``, see :func:`dense_inner_indices`) names inner indices far
+    denser than the rest; their M entries are spread over several salts and their N
+    entries copied per salt, so one dense index does not land in a single task.
+    """
     left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("mv"))
     right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("nv"))
-    return left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+    if hot is None:
+        return left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+    left = salt_rows(left, "k", hot, ["i", "mv"])
+    right = copy_per_salt(right, "k", hot)
+    return left.join(right, ["k", "salt"]).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+
+
+def dense_inner_indices(spark: SparkSession, m: DataFrame) -> DataFrame:
+    """``(k, n_salts)``: M column indices holding more than their share of M's entries."""
+    return hot_keys(spark, m.select(F.col("j").alias("k")), "k")
 
 
-def multiply(m: DataFrame, n: DataFrame) -> DataFrame:
+def multiply(m: DataFrame, n: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``(i, j, v)``: the sparse product M × N."""
-    return partial_products(m, n).groupBy("i", "j").agg(F.sum("v").alias("v"))
+    return partial_products(m, n, hot).groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
-def product_row_sums(m: DataFrame, n: DataFrame) -> DataFrame:
+def product_row_sums(m: DataFrame, n: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``(i, n_cells, total)``: per product row, its number of cells and their sum."""
-    return multiply(m, n).groupBy("i").agg(
+    return multiply(m, n, hot).groupBy("i").agg(
         F.count(F.lit(1)).alias("n_cells"), F.sum("v").alias("total")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.layout import keyed_cache
+from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
 from tessera.state import RoundStore
 
 
@@ -52,7 +53,13 @@ def seeded_bfs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, state_di
     if not store.done("edges", 0):
         store.save("edges", 0, edges.select("src", "dst").filter(
             F.col("src").isNotNull() & F.col("dst").isNotNull()))
-    graph = keyed_cache(spark, store.load("edges", 0), "src")
+    saved = store.load("edges", 0)
+    hubs = hot_keys(spark, saved, "src").withColumnRenamed("src", "id")
+    if not store.done("hubs", 0):
+        store.save("hubs", 0, hubs)
+    hubs = store.load("hubs", 0)
+    graph = keyed_cache(spark, salt_rows(saved.withColumnRenamed("src", "id"), "id", hubs, ["dst"]),
+                        ["id", "salt"])
 
     if not store.done("labels", 0):
         store.save("labels", 0, seeds.select("id").filter(F.col("id").isNotNull()).distinct()
@@ -68,8 +75,9 @@ def seeded_bfs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, state_di
         frontier = store.load("labels", hop)
         hop += 1
         visited = spark.read.parquet(*[store.folder("labels", r) for r in range(hop)])
+        # A hub's edges lie in several salted partitions; its frontier row visits each.
         candidates = (
-            frontier.join(graph, frontier["id"] == graph["src"])
+            copy_per_salt(frontier, "id", hubs).join(graph, ["id", "salt"])
             .groupBy(F.col("dst").alias("id"))
             .agg(pick("label").alias("label"))
         )
@@ -160,7 +168,12 @@ def propagate(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     store = RoundStore(spark, state_dir)
     if not store.done("edges", 0):
         store.save("edges", 0, edges.select("src", "dst"))
-    graph = keyed_cache(spark, store.load("edges", 0), "src")
+    saved = store.load("edges", 0)
+    if not store.done("hubs", 0):
+        store.save("hubs", 0, hot_keys(spark, saved, "src").withColumnRenamed("src", "id"))
+    hubs = store.load("hubs", 0)
+    graph = keyed_cache(spark, salt_rows(saved.withColumnRenamed("src", "id"), "id", hubs, ["dst"]),
+                        ["id", "salt"])
     if not store.done("values", 0):
         store.save("values", 0, vertices.select("id", "value"))
     for r in range(1, rounds + 1):
@@ -168,7 +181,7 @@ def propagate(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
             continue
         state = store.load("values", r - 1)
         messages = (
-            graph.join(state.withColumnRenamed("id", "src"), "src")
+            copy_per_salt(state, "id", hubs).join(graph, ["id", "salt"])
             .select(F.col("dst").alias("id"), send(F.col("value")).alias("msg"))
             .groupBy("id").agg(merge(F.col("msg")).alias("msg"))
         )

@@ -20,12 +20,14 @@ def _factors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 def sparse_matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product M × N; cells whose sum cancels to zero are kept."""
-    return matrix.multiply(*_factors(spark, tables_dir))
+    m, n = _factors(spark, tables_dir)
+    return matrix.multiply(m, n, matrix.dense_inner_indices(spark, m))
 
 
 def partial_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every product of an M entry with a matching N entry."""
-    return matrix.partial_products(*_factors(spark, tables_dir))
+    m, n = _factors(spark, tables_dir)
+    return matrix.partial_products(m, n, matrix.dense_inner_indices(spark, m))
 
 
 def consolidate_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,4 +37,5 @@ def consolidate_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFram
 
 def matrix_product_row_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells and total per row of M × N."""
-    return matrix.product_row_sums(*_factors(spark, tables_dir))
+    m, n = _factors(spark, tables_dir)
+    return matrix.product_row_sums(m, n, matrix.dense_inner_indices(spark, m))
