@@ -83,7 +83,7 @@ def isolated_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def two_hop_path_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-step walks between each pair of vertices of the adjacency graph."""
-    return adj.two_hop_walks(inputs.adjacency_edges(spark, tables_dir))
+    return adj.two_hop_walks(spark, inputs.adjacency_edges(spark, tables_dir))
 
 
 def first_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import inputs
-from tessera.sources.text import (
-    accepted,
-    adjacency_lines,
-    edge_lines,
-    matrix_lines,
-    measure_lines,
-    point_lines,
-    rejected,
-)
+from tessera.sources.text import FAMILY_CHECKS, accepted, rejected
 
 
 def parse_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,28 +49,20 @@ def parse_measure_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted(inputs.parsed_measures(spark, tables_dir), "key", "value")
 
 
-FAMILY_READERS = {
-    "adjacency": adjacency_lines,
-    "edges": edge_lines,
-    "matrix": matrix_lines,
-    "points": point_lines,
-    "measures": measure_lines,
-}
-
-
 def text_line_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file family: files, lines, and how many lines the strict reader accepts and rejects.
 
-    One scan of the lines table feeds all five readers; each family's rows keep only
-    its validity flag before the single grouped count.
+    One pass over the lines table: each line is checked by its own family's rule in a
+    single projection, then one grouped count gives every family's row.
     """
-    lines = inputs.read_table(spark, tables_dir, "text_lines").select("file", "line_no", "line")
+    lines = inputs.read_table(spark, tables_dir, "text_lines").select("file", "line")
     family = F.substring_index(F.col("file"), "/", 1)
-    flagged = None
-    for name, reader in FAMILY_READERS.items():
-        part = reader(lines.filter(family == F.lit(name))).select(
-            F.lit(name).alias("family"), "file", "valid")
-        flagged = part if flagged is None else flagged.unionByName(part)
+    check = None
+    for name, rule in FAMILY_CHECKS.items():
+        cond = family == F.lit(name)
+        check = F.when(cond, rule(F.col("line"))) if check is None else check.when(cond, rule(F.col("line")))
+    flagged = lines.select(family.alias("family"), "file", check.alias("valid")) \
+        .filter(F.col("family").isin(*FAMILY_CHECKS))
     return flagged.groupBy("family").agg(
         F.countDistinct("file").alias("n_files"),
         F.count(F.lit(1)).alias("n_lines"),

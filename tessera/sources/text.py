@@ -69,6 +69,53 @@ def _fields(line: Column) -> Column:
     return F.split(drop_one_cr(line), ",", -1)
 
 
+def _adjacency_body(line: Column) -> Column:
+    return F.regexp_replace(drop_one_cr(line), ",+$", "")
+
+
+def adjacency_valid(line: Column) -> Column:
+    """True when ``line`` is a valid adjacency line."""
+    body = _adjacency_body(line)
+    ids = F.split(body, ",", -1).try_cast("array<bigint>")
+    return body.rlike(r"^[+-]?[0-9]+(,[+-]?[0-9]+)*$") & F.forall(ids, lambda v: v.isNotNull())
+
+
+def edge_valid(line: Column) -> Column:
+    """True when ``line`` is a valid edge line."""
+    f = _fields(line)
+    return strict_long(F.get(f, 0)).isNotNull() & strict_long(F.get(f, 1)).isNotNull()
+
+
+def matrix_valid(line: Column) -> Column:
+    """True when ``line`` is a valid coordinate line."""
+    f = _fields(line)
+    return (strict_long(F.get(f, 0)).isNotNull() & strict_long(F.get(f, 1)).isNotNull()
+            & strict_double(F.get(f, 2)).isNotNull())
+
+
+def point_valid(line: Column) -> Column:
+    """True when ``line`` is a valid point line."""
+    f = _fields(line)
+    return strict_double(F.get(f, 0)).isNotNull() & strict_double(F.get(f, 1)).isNotNull()
+
+
+def measure_valid(line: Column) -> Column:
+    """True when ``line`` is a valid measure line."""
+    f = _fields(line)
+    return (strict_int(F.get(f, 0)).isNotNull() & strict_double(F.get(f, 1)).isNotNull()
+            & ~drop_one_cr(line).contains(" "))
+
+
+# Families of raw text files and the check each family's strict reader applies.
+FAMILY_CHECKS = {
+    "adjacency": adjacency_valid,
+    "edges": edge_valid,
+    "matrix": matrix_valid,
+    "points": point_valid,
+    "measures": measure_valid,
+}
+
+
 def adjacency_lines(lines: DataFrame) -> DataFrame:
     """Parse adjacency lines: a vertex id, then its out-neighbours.
 
@@ -76,10 +123,8 @@ def adjacency_lines(lines: DataFrame) -> DataFrame:
     remains is non-empty and every field is an integer. ``adjacent`` keeps neighbours
     in line order with repeats and self-loops, and is empty for a lone id.
     """
-    body = F.regexp_replace(drop_one_cr(F.col("line")), ",+$", "")
-    ids = F.split(body, ",", -1).try_cast("array<bigint>")
-    well_formed = body.rlike(r"^[+-]?[0-9]+(,[+-]?[0-9]+)*$")
-    valid = well_formed & F.forall(ids, lambda v: v.isNotNull())
+    ids = F.split(_adjacency_body(F.col("line")), ",", -1).try_cast("array<bigint>")
+    valid = adjacency_valid(F.col("line"))
     return (
         lines.select(*LINE_COLUMNS, ids.alias("_ids"), valid.alias("valid"))
         .select(

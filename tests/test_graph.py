@@ -98,10 +98,10 @@ def test_degrees_and_distribution(spark):
 
 def test_two_hop_walks_brute_force(spark):
     rnd = random.Random(5)
-    pairs = [(rnd.randrange(8), rnd.randrange(8)) for _ in range(40)]
+    pairs = [(rnd.randrange(8), rnd.randrange(8)) for _ in range(40)] + [(s, 3) for s in range(20)] * 3
     e = spark.createDataFrame(pairs, "src bigint, dst bigint")
     expected = collections.Counter((a, d) for a, b in pairs for c, d in pairs if b == c)
-    assert {(s, d): n for s, d, n in rows(adj.two_hop_walks(e))} == dict(expected)
+    assert {(s, d): n for s, d, n in rows(adj.two_hop_walks(spark, e))} == dict(expected)
 
 
 def test_connected_components_brute_force(spark, scratch):
