@@ -52,15 +52,17 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
             .groupBy(F.col("v").alias("id"))
             .agg(F.min("label").alias("nmin"))
         )
-        hooked = labels.join(neighbour_min, "id", "left") \
-            .select("id", F.least("label", F.coalesce("nmin", "label")).alias("label"))
+        hooked = labels.join(neighbour_min, "id", "left").select(
+            "id", F.col("label").alias("old"),
+            F.least("label", F.coalesce("nmin", "label")).alias("label"))
         jumped = hooked.join(
             hooked.select(F.col("id").alias("label"), F.col("label").alias("jump")), "label", "left"
-        ).select("id", F.least("label", F.coalesce("jump", "label")).alias("label"))
-        nxt = store.save("labels", r + 1, jumped)
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "id") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        store.write_note(f"stable-{r + 1:05d}", "yes" if changed == 0 else "no")
+        ).select("id", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
+        # How many labels moved is counted while the round is written.
+        seen = store.save_observed(
+            "labels", r + 1, jumped.select("id", "label", "old"),
+            changed=F.sum((F.col("label") != F.col("old")).cast("bigint")))
+        store.write_note(f"stable-{r + 1:05d}", "yes" if (seen["changed"] or 0) == 0 else "no")
         r += 1
     links.unpersist()
     return store.load("labels", r).select("id", F.col("label").alias("component"))

@@ -60,7 +60,7 @@ class MergedTable:
             rows = self.store.load("data", v).select(*self.keys, *self.combine.keys()).unionByName(rows)
         merged = rows.groupBy(*self.keys).agg(*[f(c).alias(c) for c, f in self.combine.items()])
         nxt = 0 if v is None else v + 1
-        self.store.save("data", nxt, merged)
+        merged.write.mode("overwrite").parquet(self.store.folder("data", nxt))
         self.store.write_note(f"batches-{nxt:05d}", "\n".join(sorted(done | {batch_id})))
         self.store.write_note("CURRENT", str(nxt))
         return True

@@ -116,3 +116,32 @@ def test_job_runner_writes_text_and_quarantine(spark, data_root, scratch):
     run("bfs_partition", spark, folder, scratch)
     sizes = dict(v.split("\t") for v in (r.value for r in spark.read.text(f"{scratch}/bfs_partition").collect()))
     assert sum(map(int, sizes.values())) == spark.read.parquet(f"{scratch}/bfs_partition_labels").count()
+
+
+def test_records_strict_and_lenient_from_files(spark, scratch):
+    import pytest
+    from tessera.sources import records
+    folder = Path(scratch) / "e"
+    folder.mkdir()
+    (folder / "part.txt").write_text("1,2\nx,3\n4\n5,6,7\n")
+    with pytest.raises(ValueError):
+        records.read_edges(spark, str(folder))
+    rows, bad = records.read_edges(spark, str(folder), on_error="quarantine")
+    assert sorted(map(tuple, rows.collect())) == [(1, 2), (5, 6)]
+    assert sorted(r.line_no for r in bad.collect()) == [2, 3]
+    lenient = records.read_lenient(spark, str(folder), records.EDGE_SCHEMA)
+    assert sorted(map(tuple, lenient.collect()), key=repr) == sorted([(1, 2), (None, 3), (4, None), (5, 6)], key=repr)
+    adj = Path(scratch) / "a"
+    adj.mkdir()
+    (adj / "g.txt").write_text("1,2,3\n2\n3,1,\n")
+    got = {r.id: list(r.adjacent) for r in records.read_adjacency(spark, str(adj)).collect()}
+    assert got == {1: [2, 3], 2: [], 3: [1]}
+    m = Path(scratch) / "m"
+    m.mkdir()
+    (m / "M.txt").write_text("0,0,1.5\n1,2,-2\n")
+    assert sorted(map(tuple, records.read_matrix(spark, str(m), "M").select("matrix", "i", "j", "v").collect())) == [
+        ("M", 0, 0, 1.5), ("M", 1, 2, -2.0)]
+    p = Path(scratch) / "p"
+    p.mkdir()
+    (p / "pts.txt").write_text("1.2,1.2\n3.2,1.2\n")
+    assert records.read_points(spark, str(p)).count() == 2
