@@ -65,12 +65,17 @@ def seeded_bfs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, state_di
                    .select("id", F.col("id").alias("label"), F.lit(0).alias("depth")))
 
     hop = 0
+    reached_last = None  # rows of round `hop`, when this run wrote it
     while max_hops is None or hop < max_hops:
         if store.done("labels", hop + 1):
             hop += 1
+            reached_last = None
             continue
-        if hop > 0 and store.load("labels", hop).isEmpty():
-            break
+        if hop > 0:
+            if reached_last is None:
+                reached_last = 0 if store.load("labels", hop).isEmpty() else 1
+            if reached_last == 0:
+                break
         frontier = store.load("labels", hop)
         hop += 1
         visited = spark.read.parquet(*[store.folder("labels", r) for r in range(hop)])
@@ -83,7 +88,8 @@ def seeded_bfs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, state_di
         reached = candidates.join(visited.select("id"), "id", "left_anti") \
             .withColumn("depth", F.lit(hop))
         # Count the round's rows while writing it; an empty round ends the search.
-        if store.save_observed("labels", hop, reached, n=F.count(F.lit(1)))["n"] == 0:
+        reached_last = store.save_observed("labels", hop, reached, n=F.count(F.lit(1)))["n"]
+        if reached_last == 0:
             break
 
     graph.unpersist()
