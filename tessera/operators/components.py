@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import keyed_cache
+from tessera.operators.layout import keyed_cache, partitions_for
 from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
 from tessera.state import RoundStore
 
@@ -30,10 +30,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
             .unionByName(canon.select(F.col("b").alias("u"), F.col("a").alias("v")))
         store.save("links", 0, both)
     saved = store.load("links", 0)
+    parts = partitions_for(store.size("links", 0))
     if not store.done("hubs", 0):
-        store.save("hubs", 0, hot_keys(spark, saved, "u"))
+        store.save("hubs", 0, hot_keys(spark, saved, "u", partitions=parts))
     hubs = store.load("hubs", 0)
-    links = keyed_cache(spark, salt_rows(saved, "u", hubs, ["v"]), ["u", "salt"])
+    links = keyed_cache(spark, salt_rows(saved, "u", hubs, ["v"]), ["u", "salt"], parts)
 
     if not store.done("labels", 0):
         vertices = links.select(F.col("u").alias("id")).distinct()
@@ -85,10 +86,11 @@ def pagerank(spark: SparkSession, edges: DataFrame, state_dir: str, iterations:
         store.save("links", 0, weighted.join(out, "src")
                    .select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
     saved = store.load("links", 0)
+    parts = partitions_for(store.size("links", 0))
     if not store.done("hubs", 0):
-        store.save("hubs", 0, hot_keys(spark, saved, "src"))
+        store.save("hubs", 0, hot_keys(spark, saved, "src", partitions=parts))
     hubs = store.load("hubs", 0)
-    links = keyed_cache(spark, salt_rows(saved, "src", hubs, ["dst"]), ["src", "salt"])
+    links = keyed_cache(spark, salt_rows(saved, "src", hubs, ["dst"]), ["src", "salt"], parts)
     if not store.done("ranks", 0):
         vertices = links.select(F.col("src").alias("id")) \
             .unionByName(links.select(F.col("dst").alias("id"))).distinct()

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+# Stored (compressed) bytes per partition of a table a loop keeps; in memory a
+# partition is a few times larger.
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+MAX_PARTITIONS = 100_000
+
+
+def partitions_for(stored_bytes: int) -> int:
+    """Partition count for a table of ``stored_bytes`` on storage."""
+    return max(1, min(MAX_PARTITIONS, math.ceil(stored_bytes / BYTES_PER_PARTITION)))
+
 
-def keyed_cache(spark: SparkSession, df: DataFrame, key: str | list[str]) -> DataFrame:
+def keyed_cache(spark: SparkSession, df: DataFrame, key: str | list[str], partitions: int) -> DataFrame:
     """Hash-partition ``df`` by ``key`` once and keep it (memory, spilling to disk).
 
     A loop that joins this table on ``key`` every round then shuffles only the other,
     smaller side to match; the big table keeps its partitioning between rounds. Pass
     ``[key, "salt"]`` for a table salted by :mod:`tessera.operators.skew`, so that a hot
-    key's rows spread over several partitions. Lost
+    key's rows spread over several partitions. ``partitions`` comes from the table's
+    size (:func:`partitions_for`), so partitions stay a bounded size at any scale. Lost
     blocks are rebuilt from the table's lineage, which starts at a saved snapshot.
     Callers unpersist it when the loop ends.
     """
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [key] if isinstance(key, str) else key
-    return df.repartition(n, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import keyed_cache
+from tessera.operators.layout import keyed_cache, partitions_for
 from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
 from tessera.state import RoundStore
 
@@ -54,11 +54,12 @@ def seeded_bfs(spark: SparkSession, edges: DataFrame, seeds: DataFrame, state_di
         store.save("edges", 0, edges.select("src", "dst").filter(
             F.col("src").isNotNull() & F.col("dst").isNotNull()))
     saved = store.load("edges", 0)
+    parts = partitions_for(store.size("edges", 0))
     if not store.done("hubs", 0):
-        store.save("hubs", 0, hot_keys(spark, saved, "src").withColumnRenamed("src", "id"))
+        store.save("hubs", 0, hot_keys(spark, saved, "src", partitions=parts).withColumnRenamed("src", "id"))
     hubs = store.load("hubs", 0)
     graph = keyed_cache(spark, salt_rows(saved.withColumnRenamed("src", "id"), "id", hubs, ["dst"]),
-                        ["id", "salt"])
+                        ["id", "salt"], parts)
 
     if not store.done("labels", 0):
         store.save("labels", 0, seeds.select("id").filter(F.col("id").isNotNull()).distinct()
@@ -174,11 +175,12 @@ def propagate(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
     if not store.done("edges", 0):
         store.save("edges", 0, edges.select("src", "dst"))
     saved = store.load("edges", 0)
+    parts = partitions_for(store.size("edges", 0))
     if not store.done("hubs", 0):
-        store.save("hubs", 0, hot_keys(spark, saved, "src").withColumnRenamed("src", "id"))
+        store.save("hubs", 0, hot_keys(spark, saved, "src", partitions=parts).withColumnRenamed("src", "id"))
     hubs = store.load("hubs", 0)
     graph = keyed_cache(spark, salt_rows(saved.withColumnRenamed("src", "id"), "id", hubs, ["dst"]),
-                        ["id", "salt"])
+                        ["id", "salt"], parts)
     if not store.done("values", 0):
         store.save("values", 0, vertices.select("id", "value"))
     for r in range(1, rounds + 1):

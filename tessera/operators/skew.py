@@ -21,9 +21,14 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(spark: SparkSession, df: DataFrame, key: str, max_salts: int = 64) -> DataFrame:
-    """``(key, n_salts)`` for the keys of ``df`` heavy enough to split, with their split count."""
-    parts = _partitions(spark)
+def hot_keys(spark: SparkSession, df: DataFrame, key: str, max_salts: int = 64,
+             partitions: int | None = None) -> DataFrame:
+    """``(key, n_salts)`` for the keys of ``df`` heavy enough to split, with their split count.
+
+    ``partitions`` is the partition count the join will use (by default the session's
+    shuffle partitions).
+    """
+    parts = partitions or _partitions(spark)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.count()
     threshold = max(1, math.ceil(total / (2 * parts)))

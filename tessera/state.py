@@ -52,6 +52,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path``."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
@@ -110,6 +116,10 @@ class RoundStore:
         observed.write.mode("overwrite").parquet(self.folder(name, round_no))
         return dict(observation.get)
 
+    def size(self, name: str, round_no: int) -> int:
+        """Bytes on storage of a saved round."""
+        return folder_bytes(self.spark, self.folder(name, round_no))
+
     def load(self, name: str, round_no: int) -> DataFrame:
         return self.spark.read.parquet(self.folder(name, round_no))
 

@@ -32,3 +32,35 @@ def test_dense_inner_index_product_unchanged(spark):
     hot = matrix.dense_inner_indices(spark, M)
     assert [k for k, _ in rows(hot)] == [0]
     assert sorted(rows(matrix.multiply(M, N, hot))) == sorted(rows(matrix.multiply(M, N)))
+
+
+def test_bfs_with_salted_hub_matches_plain_search(spark, scratch, monkeypatch):
+    from tessera.operators import layout, partition
+
+    # Tiny partitions make the hub hot, so the loop runs its salted join.
+    monkeypatch.setattr(layout, "BYTES_PER_PARTITION", 512)
+    hub = [(1, d) for d in range(2, 400)]
+    chain = [(d, d + 1000) for d in range(2, 400, 7)] + [(1400, 1401), (5, 1)]
+    edges = spark.createDataFrame(hub + chain + [(1, 3)] * 5, "src bigint, dst bigint")
+    seeds = spark.createDataFrame([(1,), (1400,)], "id bigint")
+    got = {r.id: (r.label, r.depth) for r in partition.seeded_bfs(
+        spark, edges, seeds, f"{scratch}/salted", max_hops=3, prefer="min").collect()}
+    assert spark.read.parquet(f"{scratch}/salted/hubs/round=00000").count() == 1
+    out = {}
+    for s, d in hub + chain:
+        out.setdefault(s, []).append(d)
+    best = {}
+    for seed in (1, 1400):
+        frontier, dist = [seed], {seed: 0}
+        while frontier:
+            nxt = []
+            for u in frontier:
+                for v in out.get(u, []):
+                    if v not in dist and dist[u] < 3:
+                        dist[v] = dist[u] + 1
+                        nxt.append(v)
+            frontier = nxt
+        for v, dd in dist.items():
+            if v not in best or (dd, seed) < best[v]:
+                best[v] = (dd, seed)
+    assert got == {v: (s_, dd) for v, (dd, s_) in best.items()}
