@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.adjacency import adjacency_to_edges
-from tessera.operators.partition import first_rows_per_group
 from tessera.sources.tables import read_table
 from tessera.sources.text import (
     accepted,
@@ -39,12 +38,6 @@ def adjacency_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adjacency_to_edges(adjacency(spark, tables_dir))
 
 
-def seeds_per_file(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
-    """``(id)``: ids on the first ``n`` valid adjacency lines of each file."""
-    return first_rows_per_group(adjacency(spark, tables_dir), n, "file", ["line_no"]) \
-        .select("id").distinct()
-
-
 def parsed_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edge_lines(raw_lines(spark, tables_dir, "edges"))
 
