@@ -1,6 +1,5 @@
 """Salted joins split hot keys and return exactly the rows of a plain join."""
 
-from pyspark.sql import functions as F
 
 from tessera.operators import matrix
 from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
