@@ -152,6 +152,9 @@ def _round_stats(assigned: DataFrame, id_col: str) -> DataFrame:
     )
 
 
+ROUND_SCHEMA = "cid bigint, n_points bigint, x double, y double, cost double, fp1 bigint, fp2 bigint"
+
+
 def _run_round(points: DataFrame, cents, id_col: str) -> DataFrame:
     return _round_stats(assign(points, cents, id_col, "x", "y"), id_col)
 
@@ -189,16 +192,19 @@ def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, state_d
         return sorted((int(w["cid"]), int(w["n_points"]), int(w["fp1"]), int(w["fp2"])) for w in rows)
 
     r = store.last_done("centroids", limit) or 0
-    prev = store.load("centroids", r).collect() if r > 0 else None
+    saved = store.load("centroids", r).collect()
+    prev = saved if r > 0 else None
     while r < limit and store.read_note(f"stable-{r:05d}") is None:
-        cents = _centroid_rows(store.load("centroids", r))
+        cents = sorted((int(c["cid"]), float(c["x"]), float(c["y"])) for c in saved)
         if not cents:
             raise ValueError("no centroid left")
-        stats = _run_round(pts, cents, id_col)
-        saved = store.save("centroids", r + 1, stats.withColumn("n_centroids", F.lit(len(cents)))
-                           .withColumn("round", F.lit(r + 1)))
+        # One job computes the round; its k result rows come back and are saved as the round.
+        rows = _run_round(pts, cents, id_col).collect()
+        table = spark.createDataFrame(rows, ROUND_SCHEMA) \
+            .withColumn("n_centroids", F.lit(len(cents))).withColumn("round", F.lit(r + 1))
+        table.coalesce(1).write.mode("overwrite").parquet(store.folder("centroids", r + 1))
         r += 1
-        rows = saved.collect()
+        saved = rows
         if until_stable and prev is not None and membership(rows) == membership(prev):
             store.write_note(f"stable-{r:05d}", "assignments unchanged")
             break
