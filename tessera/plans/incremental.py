@@ -8,7 +8,9 @@ combining aggregates (sum, min, max) make the result independent of batch order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import iso_week_start, utc_day
@@ -25,6 +27,17 @@ def _periods(edges: DataFrame, period) -> list:
     return sorted(r[0] for r in edges.select(period.alias("p")).distinct().collect())
 
 
+def _within(start: dt.date, days: int) -> Column:
+    """``seen_at`` inside ``days`` UTC days from ``start``, as bounds the Parquet scan can use.
+
+    Literal bounds (unlike a function of the column) are pushed into the scan, so a
+    batch reads only the row groups whose time range overlaps it.
+    """
+    lo = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
+    hi = lo + dt.timedelta(days=days)
+    return (F.col("seen_at") >= F.lit(lo)) & (F.col("seen_at") < F.lit(hi))
+
+
 def merge_edge_batch(table: MergedTable, batch: DataFrame, batch_id: str) -> bool:
     """Merge raw edge rows into an ``(src, dst)`` multiplicity table."""
     agg = batch.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()) \
@@ -49,7 +62,7 @@ def edge_multiplicities(spark: SparkSession, tables_dir: str, state_dir: str | N
     edges = inputs.graph_edges(spark, tables_dir).select("src", "dst", "seen_at")
     week = iso_week_start(F.col("seen_at"))
     for w in _periods(edges, week):
-        merge_edge_batch(table, edges.filter(week == F.lit(w)), f"week={w.isoformat()}")
+        merge_edge_batch(table, edges.filter(_within(w, 7)), f"week={w.isoformat()}")
     return table.read().select("src", "dst", "n", "first_seen", "last_seen")
 
 
@@ -60,5 +73,5 @@ def daily_out_degree_upsert(spark: SparkSession, tables_dir: str, state_dir: str
     edges = inputs.graph_edges(spark, tables_dir).select("src", "seen_at")
     day = utc_day(F.col("seen_at"))
     for d in _periods(edges, day):
-        merge_degree_batch(table, edges.filter(day == F.lit(d)), f"day={d.isoformat()}")
+        merge_degree_batch(table, edges.filter(_within(d, 1)), f"day={d.isoformat()}")
     return table.read().select("src", "degree", "first_seen", "last_seen")
