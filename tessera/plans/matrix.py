@@ -38,3 +38,16 @@ def matrix_product_row_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells and total per row of M × N."""
     m, n = _factors(spark, tables_dir)
     return matrix.product_row_sums(m, n, matrix.dense_inner_indices(spark, m))
+
+
+def matrix_multiply_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product M × N read from the raw coordinate files, bad lines quarantined.
+
+    The matrix of a line comes from its file name; lines the strict reader rejects are
+    left out, exactly as ``parse_matrix_lines`` leaves them out.
+    """
+    from tessera.plans.text import parse_matrix_lines
+
+    entries = parse_matrix_lines(spark, tables_dir).select("matrix", "i", "j", "v")
+    m, n = matrix.matrix_rows(entries, "M"), matrix.matrix_rows(entries, "N")
+    return matrix.multiply(m, n, matrix.dense_inner_indices(spark, m))
