@@ -10,63 +10,55 @@ from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
 from tessera.state import RoundStore
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str,
-                         max_rounds: int = 500) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, state_dir: str) -> DataFrame:
     """``(id, component)``: weakly connected components named by their smallest id.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the smallest
-    label among itself and its neighbours, then the label of that label. Labels only
-    fall and stay inside the component, and at the fixpoint the smallest vertex of a
-    component labels every member. Pointer jumping shortens long chains, so the number
-    of rounds stays near the logarithm of the diameter on typical graphs. Each round is
-    saved, and a rerun resumes from the last saved round.
+    Alternating star contraction: links run from a larger id to a smaller one, and each
+    round first points every larger neighbour of a vertex, then every smaller one, at the
+    smallest id the vertex knows. Ids only fall and stay inside their component, and the
+    number of rounds is bounded by the squared logarithm of the number of vertices. The
+    end is exact: every link already led to the smallest id. Each round is saved, and a
+    rerun resumes from the last saved one.
+
+    In late rounds one vertex can hold most links. Its smallest neighbour is found by a
+    partial aggregate and saved, so the join that hands it out reads one row per vertex
+    on one side and adaptive execution can split the other.
     """
     store = RoundStore(spark, state_dir)
-    if not store.done("links", 0):
+    if not store.done("loops", 0):
         pairs = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        canon = pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")) \
-            .distinct()
-        both = canon.select(F.col("a").alias("u"), F.col("b").alias("v")) \
-            .unionByName(canon.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        store.save("links", 0, both)
-    saved = store.load("links", 0)
-    parts = partitions_for(store.size("links", 0))
-    if not store.done("hubs", 0):
-        store.save("hubs", 0, hot_keys(spark, saved, "u", partitions=parts))
-    hubs = store.load("hubs", 0)
-    links = keyed_cache(spark, salt_rows(saved, "u", hubs, ["v"]), ["u", "salt"], parts)
+        store.save("links", 0, pairs.filter("src <> dst").select(
+            F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+        store.save("loops", 0, pairs.filter("src = dst").select(F.col("src").alias("id")).distinct())
 
-    if not store.done("labels", 0):
-        vertices = links.select(F.col("u").alias("id")).distinct()
-        store.save("labels", 0, vertices.select("id", F.col("id").alias("label")))
-
-    r = store.last_done("labels", max_rounds) or 0
-    while True:
-        note = store.read_note(f"stable-{r:05d}")
-        if note == "yes":
-            break
-        if r >= max_rounds:
-            raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
-        labels = store.load("labels", r)
-        neighbour_min = (
-            copy_per_salt(labels.withColumnRenamed("id", "u"), "u", hubs).join(links, ["u", "salt"])
-            .groupBy(F.col("v").alias("id"))
-            .agg(F.min("label").alias("nmin"))
-        )
-        hooked = labels.join(neighbour_min, "id", "left").select(
-            "id", F.col("label").alias("old"),
-            F.least("label", F.coalesce("nmin", "label")).alias("label"))
-        jumped = hooked.join(
-            hooked.select(F.col("id").alias("label"), F.col("label").alias("jump")), "label", "left"
-        ).select("id", "old", F.least("label", F.coalesce("jump", "label")).alias("label"))
-        # How many labels moved is counted while the round is written.
-        seen = store.save_observed(
-            "labels", r + 1, jumped.select("id", "label", "old"),
-            changed=F.sum((F.col("label") != F.col("old")).cast("bigint")))
-        store.write_note(f"stable-{r + 1:05d}", "yes" if (seen["changed"] or 0) == 0 else "no")
+    r = 0
+    while store.read_note(f"moved-{r + 1:05d}"):
         r += 1
-    links.unpersist()
-    return store.load("labels", r).select("id", F.col("label").alias("component"))
+    while store.read_note(f"moved-{r:05d}") != "0":
+        links = store.load("links", r)
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")) \
+            .unionByName(links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        smallest = store.save("smallest", r, both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")))
+        larger = both.filter("v > u").join(smallest, "u")
+        seen = store.save_observed("larger", r, larger.select(F.col("v").alias("hi"), F.col("m").alias("lo"),
+                                                              (F.col("m") != F.col("u")).alias("moved")),
+                                   moved=F.count_if("moved"))
+        moved = seen["moved"]
+        pointed = store.load("larger", r).select("hi", "lo").distinct()
+        least = store.save("least", r, pointed.groupBy("hi").agg(F.min("lo").alias("m")))
+        smaller = store.load("larger", r).join(least, "hi").filter("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        seen = store.save_observed("links", r + 1, smaller.withColumn("moved", F.lit(True)).unionByName(
+            least.select("hi", F.col("m").alias("lo"), F.lit(False).alias("moved"))).groupBy("hi", "lo")
+            .agg(F.max("moved").alias("moved")), moved=F.count_if("moved"))
+        moved += seen["moved"]
+        store.write_note(f"moved-{r + 1:05d}", str(moved))
+        r += 1
+
+    links = store.load("links", r)
+    roots = links.select(F.col("lo").alias("id")).unionByName(store.load("loops", 0)).distinct() \
+        .join(links.select(F.col("hi").alias("id")), "id", "left_anti")
+    return links.select(F.col("hi").alias("id"), F.col("lo").alias("component")) \
+        .unionByName(roots.select("id", F.col("id").alias("component")))
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, state_dir: str, iterations: int = 20,
