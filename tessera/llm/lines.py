@@ -15,6 +15,7 @@ kept as a partner, so a line that thousands resemble costs each of them one comp
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +40,20 @@ def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, text, np.arange(len(text)) - np.searchsorted(text, text)
 
 
-def stretches(n: int) -> Iterator[tuple[int, int]]:
+@lru_cache(maxsize=4096)
+def stretches(n: int) -> np.ndarray:
     """``(head, tail)`` lengths around the stretches to leave out of a line of ``n`` characters.
 
     A stretch is an eighth to a quarter of the line. Heads and tails are multiples of it, so
     that lines whose lengths differ by one have some in common wherever the difference
     lies; a line that is just long enough for longer stretches is also cut in shorter ones.
     """
-    for step in {max(1, 1 << max(0, m.bit_length() - 3)) for m in (n, n - 1) if m > 0}:
-        for head in range(0, n + 1, step):
-            tail = max(n - head - 1, 0) // step * step
-            yield head, tail
-            if tail:
-                yield head, tail - step
+    found = []
+    for step in {1 << max(0, m.bit_length() - 3) for m in (n, n - 1)}:
+        head = np.arange(0, n + 1, step)
+        tail = np.maximum(n - head - 1, 0) // step * step
+        found += [np.stack([head, tail]), np.stack([head, tail - step])[:, tail > 0]]
+    return np.concatenate(found, axis=1)
 
 
 def lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -71,8 +73,8 @@ def lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, at bigint, line binary")
 
 
-def coarse_keys(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``(id, at, line, key, head, tail)``: each line's hashes with one stretch left out."""
+def coarse_keys(docs: DataFrame, least_chars: int, places: bool) -> DataFrame:
+    """``(line, key[, id, at, head, tail])``: each line's hashes with one stretch left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,20 +83,21 @@ def coarse_keys(docs: DataFrame, least_chars: int) -> DataFrame:
                 starts, ends, text, number = line_bounds(data, offsets)
                 chars = np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]
                 first, last = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
-                parts = [(i, h, t) for i in np.flatnonzero(last - first >= least_chars).tolist()
-                         for h, t in stretches(int(last[i] - first[i]))]
-                if not parts:
+                long = np.flatnonzero(last - first >= least_chars)
+                if len(long) == 0:
                     continue
-                i, head, tail = np.array(parts).T
+                parts = [stretches(n) for n in (last - first)[long].tolist()]
+                i = np.repeat(long, [part.shape[1] for part in parts])
+                head, tail = np.concatenate(parts, axis=1)
                 key = hashes.without(starts[i], ends[i], chars[first[i] + head], chars[last[i] - tail])
                 key = mixed(key + (head * (1 << 31) + tail).astype(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + text[i])), pa.array(number[i]),
-                     pa.array(hashes(starts, ends)[i].view(np.int64)), pa.array(key.view(np.int64)),
-                     pa.array(head), pa.array(tail)], ["id", "at", "line", "key", "head", "tail"])
+                columns = [pa.array(hashes(starts, ends)[i].view(np.int64)), pa.array(key.view(np.int64))]
+                if places:
+                    columns += [batch.column(0).take(pa.array(row + text[i])), *map(pa.array, (number[i], head, tail))]
+                yield pa.RecordBatch.from_arrays(columns, ["line", "key", "id", "at", "head", "tail"][:len(columns)])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, at bigint, line bigint, key bigint, head bigint, tail bigint")
+    return docs.mapInArrow(run, "line bigint, key bigint" + f", id {kind}, at bigint, head bigint, tail bigint" * places)
 
 
 def variants(docs: DataFrame) -> DataFrame:
@@ -128,11 +131,10 @@ def variants(docs: DataFrame) -> DataFrame:
 
 def near_lines(spark: SparkSession, docs: DataFrame, least_chars: int) -> DataFrame:
     """``(id, at)``: first occurrences of lines that are one edit from an earlier line."""
-    coarse = coarse_keys(docs, least_chars)
-    shared = save(spark, coarse.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"))
+    shared = save(spark, coarse_keys(docs, least_chars, False).groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high"))
                   .filter("low <> high").select("key"), "line-stretches")
     place = F.struct("id", "at")
-    found = (coarse.join(shared.for_join(), "key").groupBy("line")
+    found = (coarse_keys(docs, least_chars, True).join(shared.for_join(), "key").groupBy("line")
              .agg(F.min(place).alias("first"), F.collect_set(F.struct("head", "tail")).alias("gaps")))
     places = save(spark, found.groupBy("first.id").agg(F.collect_list(F.struct("first.at", "gaps")).alias("places")),
                   "line-places")
