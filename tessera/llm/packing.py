@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: Words whose token ids each Python worker remembers, at about 200 bytes each. Texts
 #: repeat most of their words, and looking one up is many times faster than encoding it.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 #: Where an ASCII letter or digit meets ASCII punctuation.
 WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[!-/:-@\[-`{-~])")

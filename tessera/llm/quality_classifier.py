@@ -80,17 +80,19 @@ def train(texts: list[str | None], labels: list[int], *, classes: int = 2, bucke
     return Model(vectors, layer, bias)
 
 
-def fit(labelled: DataFrame, *, most_rows: int = 4000, text_col: str = "text", label_col: str = "label",
-        id_col: str = "doc_id") -> Model:
-    """Train on at most ``most_rows`` rows of ``labelled``, chosen evenly by a hash of the id.
+def fit(documents: DataFrame, labels: DataFrame, *, most_rows: int = 4000, id_col: str = "doc_id",
+        text_col: str = "text", label_col: str = "label") -> Model:
+    """Train on the texts of at most ``most_rows`` rows of ``labels``, chosen evenly by a hash of the id.
 
-    Rows without a label are left out; null texts train as empty ones. Without any row the
+    Only the chosen texts reach the driver. Rows without an id or label are left out, and
+    so are labels of missing documents; null texts train as empty ones. Without any row the
     model gives every text the same even score.
     """
-    chosen = (labelled.filter(F.col(label_col).isNotNull()).select(text_col, label_col, id_col)
-              .orderBy(F.xxhash64(F.col(id_col)), id_col, label_col, text_col).limit(most_rows).toPandas())
-    texts = [t if isinstance(t, str) else None for t in chosen[text_col]]
-    return train(texts, chosen[label_col].astype(int).tolist())
+    chosen = (labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(id_col, label_col)
+              .orderBy(F.xxhash64(F.col(id_col)), id_col, label_col).limit(most_rows))
+    rows = documents.select(id_col, text_col).join(F.broadcast(chosen), id_col).collect()
+    rows.sort(key=lambda r: (r[id_col], r[label_col], r[text_col] or ""))
+    return train([r[text_col] for r in rows], [int(r[label_col]) for r in rows])
 
 
 def score(documents: DataFrame, model: Model, *, positive: int = 1, id_col: str = "doc_id",

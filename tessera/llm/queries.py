@@ -96,8 +96,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, tables_dir: str) -> quality_classifier.Model:
     """A quality model learned from the labels of documents that are not held out."""
     labels = read_table(spark, tables_dir, "labels").filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    texts = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality_classifier.fit(texts.join(labels, "doc_id"))
+    return quality_classifier.fit(read_table(spark, tables_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

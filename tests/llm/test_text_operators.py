@@ -258,7 +258,7 @@ def test_classifier_learns_and_scores_odd_texts(spark):
     rows = [(i, " ".join(rnd.choice(["alpha", "beta", "gamma", "delta"]) for _ in range(60))) for i in range(200)]
     rows = [(i, t.upper() + "!!" if i % 3 == 0 else t) for i, t in rows]
     data = spark.createDataFrame([(i, t, int(i % 3 > 0)) for i, t in rows], "doc_id long, text string, label int")
-    model = quality_classifier.fit(data.filter("doc_id < 150"))
+    model = quality_classifier.fit(data.drop("label"), data.filter("doc_id < 150"))
     scores = {i: s for i, (s,) in by_id(quality_classifier.score(data, model)).items()}
     assert all((scores[i] >= 0.5) == (i % 3 > 0) for i in range(150, 200))
     odd = by_id(quality_classifier.score(frame(spark, list(enumerate(ODD))), model))
@@ -269,7 +269,7 @@ def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [(1, "x")]).filter("doc_id = 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
     folder = os.environ["TOKENIZER_DIR"]
-    model = quality_classifier.fit(none.withColumn("label", F.lit(1)))
+    model = quality_classifier.fit(none, none.withColumn("label", F.lit(1)))
     results = [
         decontaminate.contamination(spark, none, benchmark), simhash.near_duplicates(spark, none),
         substrings.remove_repeated_strings(spark, none), repetition.repetition_rules(none),
