@@ -9,8 +9,8 @@ which are shared. For a length of 200 bytes:
    string, the position in it whose prefix hashes lowest, so equal strings have equal
    samples. Neighbouring strings mostly share theirs and form a run.
 2. Whole runs. Where a run's text occurs elsewhere too, all its strings repeat.
-3. Pieces of up to 25 positions of the runs that share a sample but not their whole text:
-   the edges of copied passages. The 176 bytes that all strings of a piece have in common
+3. Pieces of up to 12 positions of the runs that share a sample but not their whole text:
+   the edges of copied passages. The 189 bytes that all strings of a piece have in common
    must occur elsewhere, or none of them does; if the whole piece does, all of them do.
 4. Pairs of 100-byte ranks, one 100 bytes after the other, for each position still open.
 """
@@ -70,7 +70,7 @@ def pieces_of(docs: DataFrame, length: int) -> DataFrame:
     lie in equally cut pieces. ``core`` is the rank of what all strings of such a piece
     share, ``whole`` that of the piece's own text.
     """
-    prefix, step = length // 4, length // 8
+    prefix, step = length // 4, max(1, length // 16)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
