@@ -7,7 +7,7 @@ minimisers and meet in one bucket, where sorting the unpacked windows finds each
 first document exactly.
 
 Most minimisers occur in one document only. Counting them first, without any text, keeps
-their strings from travelling at all. The same counts show the few minimisers that would
+nearly all of their strings from travelling. The same counts show the few minimisers that would
 overfill a bucket; their windows are counted one by one, with partial sums before the
 shuffle, so a passage in a third of all documents loads no task more than others.
 """
@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.spans import cut_mask, with_spans
-from tessera.llm.storage import save
+from tessera.llm.storage import key_filter, may_hold, save
 from tessera.llm.textbytes import IS_SPACE, RangeHashes, minimiser_runs, text_blocks, word_bounds
 
 MINIMISER_WORDS = 5
@@ -30,12 +31,13 @@ MINIMISER_WORDS = 5
 BUCKET_ROWS = 2000
 
 
-def packed_runs(docs: DataFrame, window_words: int, with_text: bool) -> DataFrame:
+def packed_runs(docs: DataFrame, window_words: int, wanted: Broadcast | None = None) -> DataFrame:
     """``(id, minimiser[, at, packed])``: runs of windows that share a minimiser.
 
     ``packed`` holds the run's words, separated by single spaces, and ``at`` is the place
-    of the first in its document.
+    of the first in its document. Both come only with a filter of ``wanted`` minimisers.
     """
+    with_text = wanted is not None
     gram = min(MINIMISER_WORDS, window_words)
     names = ["id", "minimiser", "at", "packed"][:4 if with_text else 2]
 
@@ -49,6 +51,8 @@ def packed_runs(docs: DataFrame, window_words: int, with_text: bool) -> DataFram
                 grams = RangeHashes(RangeHashes.of_bytes(data)(starts, ends)).windows(gram)
                 last = np.repeat(first[1:], np.diff(first))
                 at, count, least = minimiser_runs(grams, window_words - gram + 1, np.arange(words) + window_words <= last)
+                if with_text:
+                    at, count, least = (x[may_hold(wanted.value, least)] for x in (at, count, least))
                 text_of = np.searchsorted(first, at, "right") - 1
                 columns = [batch.column(0).take(pa.array(row + text_of)), pa.array(least.view(np.int64))]
                 if with_text:
@@ -77,22 +81,30 @@ def unpacked(runs: DataFrame, window_words: int) -> DataFrame:
 
 def repeated_windows(spark: SparkSession, docs: DataFrame, window_words: int) -> DataFrame:
     """``(id, start, end)``: windows of ``docs`` that also start in a document with a smaller id."""
-    counts = packed_runs(docs, window_words, with_text=False).groupBy("minimiser").agg(
+    counts = packed_runs(docs, window_words).groupBy("minimiser").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("id").alias("high"))
     shared = save(spark, counts.filter("low < high").select("minimiser", (F.col("n") > BUCKET_ROWS).alias("crowded")),
                   "passage-minimisers")
-    runs = save(spark, packed_runs(docs, window_words, with_text=True).join(shared.for_join(), "minimiser"),
+    wanted = spark.sparkContext.broadcast(key_filter(shared.rows, "minimiser"))
+    runs = save(spark, packed_runs(docs, window_words, wanted).join(shared.rows, "minimiser"),
                 "passage-runs").rows
 
     bucket = unpacked(runs.filter("not crowded").repartition("minimiser"), window_words)
     found = bucket.withColumn("first_id", F.min("id").over(Window.partitionBy("minimiser", "window")))
 
-    single = unpacked(runs.filter("crowded"), window_words)
+    # Equal runs go in one piece; only those of a text's first document are looked at by window.
+    crowded = runs.filter("crowded")
+    texts = save(spark, crowded.groupBy("packed").agg(F.min("id").alias("first_id")), "passage-texts")
+    crowded = crowded.join(texts.for_join(), "packed")
+    copies = crowded.filter("id > first_id").select(
+        "id", F.col("at").alias("start"), (F.col("at") + F.size(F.split("packed", " "))).alias("end"))
+    single = unpacked(crowded.filter("id = first_id"), window_words)
     firsts = save(spark, single.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
                   .filter("first_id < last_id").drop("last_id"), "passage-crowded")
     found = found.select("id", "at", "first_id").unionByName(
         single.join(firsts.for_join(), "window").select("id", "at", "first_id"))
-    return found.filter("id > first_id").select("id", F.col("at").alias("start"), (F.col("at") + window_words).alias("end"))
+    return found.filter("id > first_id").select("id", F.col("at").alias("start"), (F.col("at") + window_words).alias("end")) \
+        .unionByName(copies)
 
 
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, *, window_words: int = 13,
