@@ -13,8 +13,14 @@ _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def _bucket(ts: Column, micros: int) -> Column:
+    """Number of the bucket of ``micros`` microseconds that holds a timestamp, counted from 1970."""
+    since = F.unix_micros(ts)
+    return F.call_function("div", since - F.pmod(since, F.lit(micros)), F.lit(micros))
+
+
 def _unix_day(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return _bucket(ts, _MICROS_PER_DAY).cast("int")
 
 
 def utc_day(ts: Column) -> Column:
@@ -24,8 +30,7 @@ def utc_day(ts: Column) -> Column:
 
 def utc_hour_start(ts: Column) -> Column:
     """Start of the UTC hour containing a timestamp."""
-    hour = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR))
-    return F.timestamp_micros(hour * F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_micros(_bucket(ts, _MICROS_PER_HOUR) * F.lit(_MICROS_PER_HOUR))
 
 
 def iso_week_start(ts: Column) -> Column:

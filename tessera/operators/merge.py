@@ -1,20 +1,23 @@
 """Keyed tables kept current by merging batches into them.
 
-A :class:`MergedTable` is a folder of numbered Parquet versions. Merging a batch
-writes the next version: the current rows and the batch's rows grouped by key with
-the table's combining aggregates, so the result does not depend on the order batches
-arrive in. Each version records which batches it contains, so merging a batch again
-changes nothing, and a merge stopped midway leaves an unfinished version that the next
-run writes again.
+A :class:`MergedTable` is a folder with one Parquet folder per merged batch, holding the
+batch's rows already grouped by key. Reading the table groups all of them with its
+combining aggregates, so the result does not depend on the order batches arrive in, and
+merging writes no more than the batch. A batch counts as merged once Spark has finished
+writing its folder: merging it again changes nothing, and one stopped midway is written
+again by the next run. Now and then the batches so far are combined into a base.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tessera.state import RoundStore
+from tessera.state import RoundStore, folder_names, is_complete
 
 
 class MergedTable:
@@ -25,41 +28,53 @@ class MergedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 combine: dict[str, Callable[[str], Column]]):
+                 combine: dict[str, Callable[[str], Column]], compact_after: int = 32):
         self.spark = spark
         self.store = RoundStore(spark, path)
         self.keys = list(keys)
         self.combine = combine
+        self.compact_after = compact_after
 
-    def _latest(self) -> int | None:
-        note = self.store.read_note("CURRENT")
-        return int(note) if note else None
+    def _base(self) -> tuple[int, set[str]]:
+        """Number of the newest finished base and the batches in it; 0 and none at first."""
+        finished = [int(name.removeprefix("round=")) for name in folder_names(self.spark, f"{self.store.root}/base")
+                    if self.store.done("base", int(name.removeprefix("round=")))]
+        if not finished:
+            return 0, set()
+        return max(finished), set(json.loads(self.store.read_note(f"batches-{max(finished):05d}") or "[]"))
+
+    def _folder(self, batch_id: str) -> str:
+        return f"{self.store.root}/batches/{quote(batch_id, safe='')}-rows"
+
+    def _loose(self, based: set[str]) -> set[str]:
+        """Merged batches that are not in the base."""
+        names = folder_names(self.spark, f"{self.store.root}/batches")
+        ids = {unquote(name.removesuffix("-rows")) for name in names} - based
+        return {b for b in ids if is_complete(self.spark, self._folder(b))}
 
     def merged_batches(self) -> set[str]:
-        v = self._latest()
-        if v is None:
-            return set()
-        text = self.store.read_note(f"batches-{v:05d}") or ""
-        return {b for b in text.split("\n") if b}
+        _, based = self._base()
+        return based | self._loose(based)
 
     def read(self) -> DataFrame:
-        v = self._latest()
-        if v is None:
+        number, based = self._base()
+        folders = [self._folder(b) for b in sorted(self._loose(based))] + [self.store.folder("base", number)] * bool(number)
+        if not folders:
             raise ValueError("the table holds no batch yet")
-        return self.store.load("data", v)
+        # Each folder is named itself, so that Spark takes no partition column from its path.
+        parts = [self.spark.read.parquet(f) for f in folders]
+        rows = reduce(DataFrame.unionByName, parts)
+        return rows.groupBy(*self.keys).agg(*[f(c).alias(c) for c, f in self.combine.items()])
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch, already aggregated to one row per key; False if it was merged before."""
-        done = self.merged_batches()
-        if batch_id in done:
+        number, based = self._base()
+        loose = self._loose(based)
+        if batch_id in based | loose:
             return False
-        v = self._latest()
-        rows = batch.select(*self.keys, *self.combine.keys())
-        if v is not None:
-            rows = self.store.load("data", v).select(*self.keys, *self.combine.keys()).unionByName(rows)
-        merged = rows.groupBy(*self.keys).agg(*[f(c).alias(c) for c, f in self.combine.items()])
-        nxt = 0 if v is None else v + 1
-        merged.write.mode("overwrite").parquet(self.store.folder("data", nxt))
-        self.store.write_note(f"batches-{nxt:05d}", "\n".join(sorted(done | {batch_id})))
-        self.store.write_note("CURRENT", str(nxt))
+        batch.select(*self.keys, *self.combine.keys()).write.mode("overwrite").parquet(self._folder(batch_id))
+        if len(loose) + 1 >= self.compact_after:
+            # The list comes first: it counts only once the base it describes is finished.
+            self.store.write_note(f"batches-{number + 1:05d}", json.dumps(sorted(based | loose | {batch_id})))
+            self.read().write.mode("overwrite").parquet(self.store.folder("base", number + 1))
         return True

@@ -33,7 +33,7 @@ def _strict(field: Column, data_type) -> Column:
     if isinstance(data_type, LongType):
         return strict_long(field)
     if isinstance(data_type, (IntegerType, ShortType)):
-        return strict_int(field).cast(data_type)
+        return strict_int(field).try_cast(data_type)
     if isinstance(data_type, DoubleType):
         return strict_double(field)
     if isinstance(data_type, StringType):
@@ -88,9 +88,9 @@ def read_lenient(spark: SparkSession, path: str, schema: StructType, sep: str =
     return parsed.select(*schema.fieldNames())
 
 
-EDGE_SCHEMA = StructType.fromDDL("src bigint, dst bigint")
-MATRIX_SCHEMA = StructType.fromDDL("i bigint, j bigint, v double")
-POINT_SCHEMA = StructType.fromDDL("x double, y double")
+EDGE_SCHEMA = StructType().add("src", LongType()).add("dst", LongType())
+MATRIX_SCHEMA = StructType().add("i", LongType()).add("j", LongType()).add("v", DoubleType())
+POINT_SCHEMA = StructType().add("x", DoubleType()).add("y", DoubleType())
 
 
 def read_edges(spark: SparkSession, path: str, on_error: str = "fail"):

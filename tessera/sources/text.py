@@ -70,14 +70,14 @@ def _fields(line: Column) -> Column:
 
 
 def _adjacency_body(line: Column) -> Column:
-    return F.regexp_replace(drop_one_cr(line), ",+$", "")
+    return F.regexp_replace(drop_one_cr(line), r",+\z", "")
 
 
 def adjacency_valid(line: Column) -> Column:
     """True when ``line`` is a valid adjacency line."""
     body = _adjacency_body(line)
     ids = F.split(body, ",", -1).try_cast("array<bigint>")
-    return body.rlike(r"^[+-]?[0-9]+(,[+-]?[0-9]+)*$") & F.forall(ids, lambda v: v.isNotNull())
+    return body.rlike(r"^[+-]?[0-9]+(,[+-]?[0-9]+)*\z") & F.forall(ids, lambda v: v.isNotNull())
 
 
 def edge_valid(line: Column) -> Column:

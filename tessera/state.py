@@ -11,7 +11,6 @@ set with ``SparkContext.setCheckpointDir``), which must be shared storage on a c
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,20 +19,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    On a cluster the folder must be configured (``spark.checkpoint.dir``), because
-    every executor must reach it. Only a local-mode session, where driver and executors
-    share one machine, gets a fresh temporary folder when none is set.
+    Without a configured one it is a folder in the session's warehouse, which driver and
+    executors share like the checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "no checkpoint folder: set spark.checkpoint.dir to shared storage on the session"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/tessera-state").rstrip("/")
 
 
 def new_state_dir(spark: SparkSession, job: str) -> str:
@@ -63,6 +54,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [str(f.getPath().getName()) for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when Spark finished writing ``folder``."""
     return path_exists(spark, f"{folder}/_SUCCESS")

@@ -1,9 +1,11 @@
 """Streams over rows landing in several files, stopped and restarted from their checkpoint."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import graph, incremental
 from tessera.streaming import jobs
@@ -90,3 +92,22 @@ def test_merged_table_is_idempotent_and_order_free(spark, scratch, data_root):
     assert same_rows(table.read().select("src", "degree", "first_seen", "last_seen").collect(), expected)
     whole = incremental.daily_out_degree_upsert(spark, str(data_root / "sf0.001"), f"{scratch}/whole")
     assert whole.count() == edges.filter("src IS NOT NULL").select("src").distinct().count()
+
+
+def test_interrupted_merges_neither_lose_nor_repeat_batches(spark, scratch):
+    def batch(n):
+        return spark.createDataFrame([(1, n), (n, 1)], "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(spark, f"{scratch}/t", ["k"], {"n": F.sum}, compact_after=3)
+    for n in range(2, 9):
+        # A merge or a compaction that stopped midway leaves a folder without its end marker.
+        left = [table._folder(str(n)), table.store.folder("base", table._base()[0] + 1)]
+        for folder in left:
+            spark.range(5).write.parquet(folder)
+            Path(folder, "_SUCCESS").rename(Path(folder, "_STOPPED"))
+        assert table.merge(batch(n), str(n)) and not table.merge(batch(n), str(n))
+        assert {r.k: r.n for r in table.read().collect()} == {1: sum(range(2, n + 1))} | {k: 1 for k in range(2, n + 1)}
+        assert table.merged_batches() == {str(k) for k in range(2, n + 1)}
+        left = Path(table.store.folder("base", table._base()[0] + 1))
+        if left.exists():
+            left.rename(f"{scratch}/left-{n}")

@@ -3,9 +3,16 @@
 from pathlib import Path
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.sources import sinks
+from tessera.sources.records import parse_records
 from tessera.sources.text import (
+    adjacency_valid,
+    edge_valid,
+    matrix_valid,
+    measure_valid,
+    point_valid,
     accepted,
     adjacency_lines,
     edge_lines,
@@ -145,3 +152,20 @@ def test_records_strict_and_lenient_from_files(spark, scratch):
     p.mkdir()
     (p / "pts.txt").write_text("1.2,1.2\n3.2,1.2\n")
     assert records.read_points(spark, str(p)).count() == 2
+
+
+def test_only_one_trailing_carriage_return_is_dropped(spark):
+    """Made-up lines: a second carriage return, or one inside a line, spoils a number."""
+    made = ["1,2,3\r", "1,2,3\r\r", "1\r,2,3", "1,2\r,3"]
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(made)], "file string, line_no long, line string")
+    for check in (adjacency_valid, matrix_valid, edge_valid):
+        assert [r[0] for r in lines.orderBy("line_no").select(check(F.col("line"))).collect()][:3] == [True, check is edge_valid, False]
+    pairs = lines.withColumn("line", F.regexp_replace("line", ",3", ""))
+    for check in (edge_valid, point_valid, measure_valid):
+        assert [r[0] for r in pairs.orderBy("line_no").select(check(F.col("line"))).collect()] == [True, False, False, True]
+
+
+def test_numbers_beyond_a_smallint_are_bad_fields(spark):
+    lines = spark.createDataFrame([("f", 1, "40000"), ("f", 2, "7"), ("f", 3, "7\r\r")], "file string, line_no long, line string")
+    got = parse_records(lines, StructType.fromDDL("n smallint")).orderBy("line_no").select("n", "valid").collect()
+    assert [tuple(r) for r in got] == [(None, False), (7, True), (None, False)]
