@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
+from tessera.operators.skew import join_splits, split_join
 
 
 def adjacency_to_edges(adjacency: DataFrame, id_col: str = "id",
@@ -51,7 +51,7 @@ def dangling_targets(edges: DataFrame, listed: DataFrame) -> DataFrame:
 
 def isolated_vertices(edges: DataFrame, listed: DataFrame) -> DataFrame:
     """``(id)``: listed ids that are neither the source nor the target of any edge."""
-    touched = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    touched = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     return listed.join(touched, "id", "left_anti")
 
 
@@ -59,16 +59,15 @@ def two_hop_walks(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``(src, dst, n_walks)``: walks src→m→dst of two edges, repeated edges multiplying.
 
     Edges are first counted per distinct pair, so the join multiplies multiplicities
-    instead of repeated rows. Midpoints with far more incoming pairs than the rest are
-    salted, so a hub's walks are produced by several tasks. The per-(src, dst) sum then
+    instead of repeated rows. Midpoints with far more walks than the rest are split on
+    both sides, so a hub's walks are produced by several tasks. The per-(src, dst) sum then
     aggregates partially before its shuffle.
     """
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     first = weighted.select(F.col("src"), F.col("dst").alias("mid"), F.col("w").alias("w1"))
     second = weighted.select(F.col("src").alias("mid"), F.col("dst"), F.col("w").alias("w2"))
-    hubs = hot_keys(spark, first.select("mid"), "mid")
     return (
-        salt_rows(first, "mid", hubs, ["src"]).join(copy_per_salt(second, "mid", hubs), ["mid", "salt"])
+        split_join(first, second, "mid", join_splits(spark, first, second, "mid"), ["src"], ["dst"])
         .groupBy("src", "dst")
         .agg(F.sum(F.col("w1") * F.col("w2")).alias("n_walks"))
     )

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 # Stored (compressed) bytes per partition of a table a loop keeps; in memory a
 # partition is a few times larger.
 BYTES_PER_PARTITION = 64 * 1024 * 1024
-MAX_PARTITIONS = 100_000
 
 
 def partitions_for(stored_bytes: int) -> int:
     """Partition count for a table of ``stored_bytes`` on storage."""
-    return max(1, min(MAX_PARTITIONS, math.ceil(stored_bytes / BYTES_PER_PARTITION)))
+    return max(1, math.ceil(stored_bytes / BYTES_PER_PARTITION))
 
 
 def keyed_cache(spark: SparkSession, df: DataFrame, key: str | list[str], partitions: int) -> DataFrame:

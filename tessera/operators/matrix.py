@@ -2,9 +2,9 @@
 
 The product joins M's column index to N's row index and sums the products per cell,
 all in one plan: a shuffle on the inner index for the join, then a partial sum before
-the shuffle on the cell. Inner indices far denser than the rest are found first (one
-aggregate over M) and salted, so each is split across several join tasks. A cell exists exactly when some pair contributes to it,
-so a sum that cancels to zero is kept.
+the shuffle on the cell. Inner indices that make far more products than the rest are found
+first (one aggregate over each matrix) and split across several join tasks. A cell exists
+exactly when some pair contributes to it, so a sum that cancels to zero is kept.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
+from tessera.operators.skew import join_splits, split_join
 
 
 def matrix_rows(entries: DataFrame, name: str) -> DataFrame:
@@ -30,25 +30,26 @@ def consolidate(entries: DataFrame) -> DataFrame:
     )
 
 
+def factor_rows(m: DataFrame, n: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """M as ``(i, k, mv)`` and N as ``(k, j, nv)``, sharing the inner index ``k``."""
+    return (m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("mv")),
+            n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("nv")))
+
+
 def partial_products(m: DataFrame, n: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``(i, j, v)``: every product of an M entry with an N entry where M.j = N.i.
 
-    ``hot`` (``(k, n_salts)``, see :func:`dense_inner_indices`) names inner indices far
-    denser than the rest; their M entries are spread over several salts and their N
-    entries copied per salt, so one dense index does not land in a single task.
+    ``hot`` (see :func:`dense_inner_indices`) names inner indices that make far more
+    products than the rest; their entries are split over several tasks.
     """
-    left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("mv"))
-    right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("nv"))
-    if hot is None:
-        return left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
-    left = salt_rows(left, "k", hot, ["i", "mv"])
-    right = copy_per_salt(right, "k", hot)
-    return left.join(right, ["k", "salt"]).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
-
-
-def dense_inner_indices(spark: SparkSession, m: DataFrame) -> DataFrame:
-    """``(k, n_salts)``: M column indices holding more than their share of M's entries."""
-    return hot_keys(spark, m.select(F.col("j").alias("k")), "k")
+    left, right = factor_rows(m, n)
+    pairs = left.join(right, "k") if hot is None else split_join(left, right, "k", hot, ["i", "mv"], ["j", "nv"])
+    return pairs.select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+
+
+def dense_inner_indices(spark: SparkSession, m: DataFrame, n: DataFrame) -> DataFrame:
+    """``(k, n_left, n_right)``: inner indices making more than their share of the products."""
+    return join_splits(spark, *factor_rows(m, n), "k")
 
 
 def multiply(m: DataFrame, n: DataFrame, hot: DataFrame | None = None) -> DataFrame:

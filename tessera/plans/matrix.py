@@ -20,13 +20,13 @@ def _factors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 def sparse_matrix_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product M × N; cells whose sum cancels to zero are kept."""
     m, n = _factors(spark, tables_dir)
-    return matrix.multiply(m, n, matrix.dense_inner_indices(spark, m))
+    return matrix.multiply(m, n, matrix.dense_inner_indices(spark, m, n))
 
 
 def partial_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every product of an M entry with a matching N entry."""
     m, n = _factors(spark, tables_dir)
-    return matrix.partial_products(m, n, matrix.dense_inner_indices(spark, m))
+    return matrix.partial_products(m, n, matrix.dense_inner_indices(spark, m, n))
 
 
 def consolidate_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def consolidate_matrix_entries(spark: SparkSession, tables_dir: str) -> DataFram
 def matrix_product_row_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells and total per row of M × N."""
     m, n = _factors(spark, tables_dir)
-    return matrix.product_row_sums(m, n, matrix.dense_inner_indices(spark, m))
+    return matrix.product_row_sums(m, n, matrix.dense_inner_indices(spark, m, n))
 
 
 def matrix_multiply_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,4 +50,4 @@ def matrix_multiply_from_text(spark: SparkSession, tables_dir: str) -> DataFrame
 
     entries = parse_matrix_lines(spark, tables_dir).select("matrix", "i", "j", "v")
     m, n = matrix.matrix_rows(entries, "M"), matrix.matrix_rows(entries, "N")
-    return matrix.multiply(m, n, matrix.dense_inner_indices(spark, m))
+    return matrix.multiply(m, n, matrix.dense_inner_indices(spark, m, n))

@@ -2,7 +2,7 @@
 
 
 from tessera.operators import matrix
-from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
+from tessera.operators.skew import copy_per_salt, hot_keys, join_splits, salt_rows, split_join
 
 from helpers import rows
 
@@ -28,11 +28,31 @@ def test_dense_inner_index_product_unchanged(spark):
     n = [(0, j, 2.0) for j in range(40)] + [(k, k, -1.0) for k in range(31)]
     M = spark.createDataFrame(m, "i bigint, j bigint, v double")
     N = spark.createDataFrame(n, "i bigint, j bigint, v double")
-    hot = matrix.dense_inner_indices(spark, M)
-    assert [k for k, _ in rows(hot)] == [0]
+    hot = matrix.dense_inner_indices(spark, M, N)
+    assert [k for k, _, _ in rows(hot)] == [0]
     assert sorted(rows(matrix.multiply(M, N, hot))) == sorted(rows(matrix.multiply(M, N)))
 
 
+def test_no_part_of_a_join_makes_more_than_twice_a_fair_share(spark, data_root):
+    """Walks through hubs and products of dense indices, at 16 partitions."""
+    edges = spark.read.parquet(str(data_root / "sf0.01" / "graph_edges.parquet")).groupBy("src", "dst").count()
+    entries = spark.read.parquet(str(data_root / "sf0.01" / "matrix_entries.parquet"))
+    m, n = matrix.factor_rows(matrix.matrix_rows(entries, "M"), matrix.matrix_rows(entries, "N"))
+    # A third join whose heaviest key is common on both sides, beside keys without a partner.
+    both = spark.range(3000).selectExpr("if(id < 1000, 0, id) AS k", "id AS a")
+    other = spark.range(2500).selectExpr("if(id < 700, 0, id + 1500) AS k", "id AS b")
+    joins = [(edges.selectExpr("src AS a", "dst AS k"), edges.selectExpr("src AS k", "dst AS b"), ["a"], ["b"]),
+             (m, n, ["i", "mv"], ["j", "nv"]), (both, other, ["a"], ["b"])]
+    for left, right, left_by, right_by in joins:
+        splits = join_splits(spark, left, right, "k", partitions=16)
+        joined = split_join(left, right, "k", splits, left_by, right_by)
+        parts = [r["count"] for r in joined.groupBy("k", "left_part", "right_part").count().collect()]
+        plain = left.join(right, "k")
+        assert max(parts) <= 2 * sum(parts) / 16
+        total = "count(*)", "sum(hash(*))"
+        assert joined.select(plain.columns).selectExpr(*total).first() == plain.selectExpr(*total).first()
+
+
 def test_bfs_with_salted_hub_matches_plain_search(spark, scratch, monkeypatch):
     from tessera.operators import layout, partition
 
