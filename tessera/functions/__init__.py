@@ -1,27 +1 @@
 """Column-expression helpers shared by the readers and operators."""
-
-from tessera.functions.parsing import (
-    DECIMAL_PATTERN,
-    INTEGER_PATTERN,
-    drop_one_cr,
-    lenient_long,
-    strict_double,
-    strict_int,
-    strict_long,
-)
-from tessera.functions.geometry import euclidean
-from tessera.functions.time import iso_week_start, utc_day, utc_hour_start
-
-__all__ = [
-    "DECIMAL_PATTERN",
-    "INTEGER_PATTERN",
-    "drop_one_cr",
-    "euclidean",
-    "iso_week_start",
-    "lenient_long",
-    "strict_double",
-    "strict_int",
-    "strict_long",
-    "utc_day",
-    "utc_hour_start",
-]

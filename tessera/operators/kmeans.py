@@ -39,44 +39,55 @@ def _centroid_rows(centroids: DataFrame, limit: int = MAX_CENTROIDS) -> list[tup
 
 
 def assign(points: DataFrame, cents: list[tuple[int, float, float]], id_col: str = "point_id",
-           x: str = "x", y: str = "y") -> DataFrame:
-    """``(id, x, y, cid, distance, cx, cy)``: each point with its nearest centroid.
+           x: str = "x", y: str = "y", before: list[tuple[int, float, float]] | None = None) -> DataFrame:
+    """``(id, x, y, cid, distance, cx, cy, moved)``: each point with its nearest centroid.
 
-    ``points`` must have non-null coordinates. Ties go to the lowest cid.
+    ``points`` must have non-null coordinates. Ties go to the lowest cid. ``moved`` tells
+    whether the nearest of the centroids ``before`` had another cid; without them every
+    point counts as moved.
     """
     if not cents:
         raise ValueError("the centroid table is empty")
-    cid = np.array([c[0] for c in cents], dtype=np.int64)
-    cx = np.array([c[1] for c in cents], dtype=np.float64)
-    cy = np.array([c[2] for c in cents], dtype=np.float64)
+
+    def columns(rows):
+        return (np.array([c[0] for c in rows], dtype=np.int64), np.array([c[1] for c in rows], dtype=np.float64),
+                np.array([c[2] for c in rows], dtype=np.float64))
+
+    cid, cx, cy = columns(cents)
+    old = columns(before) if before else None
     block = CENTROID_BLOCK
 
-    # Runs in the tasks; it uses only numpy, pyarrow and the values captured above.
+    # Both run in the tasks; they use only numpy, pyarrow and the values captured above.
+    def nearest(px, py, cx, cy):
+        d = np.full(px.shape[0], np.inf)
+        i = np.zeros(px.shape[0], dtype=np.int64)
+        rows = np.arange(px.shape[0])
+        for lo in range(0, cx.shape[0], block):
+            dx = px[:, None] - cx[None, lo:lo + block]
+            dy = py[:, None] - cy[None, lo:lo + block]
+            dist = np.sqrt(dx * dx + dy * dy)
+            j = dist.argmin(axis=1)
+            dj = dist[rows, j]
+            # Strictly smaller only: an equal distance in a later block (higher cid) loses.
+            better = dj < d
+            d = np.where(better, dj, d)
+            i = np.where(better, j + lo, i)
+        return i, d
+
     def nearest_batches(batches):
         for b in batches:
             px = b.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
             py = b.column(2).to_numpy(zero_copy_only=False).astype(np.float64)
-            d = np.full(px.shape[0], np.inf)
-            i = np.zeros(px.shape[0], dtype=np.int64)
-            rows = np.arange(px.shape[0])
-            for lo in range(0, cx.shape[0], block):
-                dx = px[:, None] - cx[None, lo:lo + block]
-                dy = py[:, None] - cy[None, lo:lo + block]
-                dist = np.sqrt(dx * dx + dy * dy)
-                j = dist.argmin(axis=1)
-                dj = dist[rows, j]
-                # Strictly smaller only: an equal distance in a later block (higher cid) loses.
-                better = dj < d
-                d = np.where(better, dj, d)
-                i = np.where(better, j + lo, i)
+            i, d = nearest(px, py, cx, cy)
+            moved = np.ones(b.num_rows, bool) if old is None else cid[i] != old[0][nearest(px, py, *old[1:])[0]]
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), b.column(1), b.column(2), pa.array(cid[i]), pa.array(d),
-                 pa.array(cx[i]), pa.array(cy[i])],
-                names=[id_col, x, y, "cid", "distance", "cx", "cy"],
+                 pa.array(cx[i]), pa.array(cy[i]), pa.array(moved)],
+                names=[id_col, x, y, "cid", "distance", "cx", "cy", "moved"],
             )
 
     schema = (f"`{id_col}` bigint, `{x}` double, `{y}` double, cid bigint, distance double, "
-              "cx double, cy double")
+              "cx double, cy double, moved boolean")
     return points.select(id_col, F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y)) \
         .mapInArrow(nearest_batches, schema)
 
@@ -137,26 +148,22 @@ def centroid_distances(points: DataFrame, centroids: DataFrame, id_col: str = "p
         .mapInArrow(distance_lists, schema)
 
 
-def _round_stats(assigned: DataFrame, id_col: str) -> DataFrame:
-    h = F.xxhash64(F.col(id_col))
+def _round_stats(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cid").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.avg("x").alias("x"),
         F.avg("y").alias("y"),
         F.sum((F.col("x") - F.col("cx")) * (F.col("x") - F.col("cx"))
               + (F.col("y") - F.col("cy")) * (F.col("y") - F.col("cy"))).alias("cost"),
-        # Order-free fingerprints of each cluster's membership, to tell whether a
-        # round moved any point without keeping per-point state.
-        F.sum(h.bitwiseAND(F.lit(0x7FFFFFFF))).alias("fp1"),
-        F.sum(F.shiftright(h, 32).bitwiseAND(F.lit(0x7FFFFFFF))).alias("fp2"),
+        F.count_if("moved").alias("n_moved"),
     )
 
 
-ROUND_SCHEMA = "cid bigint, n_points bigint, x double, y double, cost double, fp1 bigint, fp2 bigint"
+ROUND_SCHEMA = "cid bigint, n_points bigint, x double, y double, cost double, n_moved bigint"
 
 
-def _run_round(points: DataFrame, cents, id_col: str) -> DataFrame:
-    return _round_stats(assign(points, cents, id_col, "x", "y"), id_col)
+def _sorted_centroids(rows) -> list[tuple[int, float, float]]:
+    return sorted((int(c["cid"]), float(c["x"]), float(c["y"])) for c in rows)
 
 
 def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, state_dir: str,
@@ -170,7 +177,8 @@ def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, state_d
     sum of squared distances of the points to the centroid they were assigned to.
 
     With ``until_stable``, rounds repeat until a round assigns every point to the same
-    centroid as the round before, or ``max_rounds`` have run; otherwise exactly
+    centroid as the round before, or ``max_rounds`` have run; each pass then finds a
+    point's centroid of both rounds and counts the points that moved. Otherwise exactly
     ``rounds`` rounds run. An empty centroid table is an error.
     """
     store = RoundStore(spark, state_dir)
@@ -185,30 +193,23 @@ def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, state_d
             raise ValueError("the centroid table is empty")
         store.save("centroids", 0, start.withColumn("n_points", F.lit(None).cast("bigint"))
                    .withColumn("cost", F.lit(None).cast("double"))
-                   .withColumn("fp1", F.lit(None).cast("bigint"))
-                   .withColumn("fp2", F.lit(None).cast("bigint")))
-
-    def membership(rows):
-        return sorted((int(w["cid"]), int(w["n_points"]), int(w["fp1"]), int(w["fp2"])) for w in rows)
+                   .withColumn("n_moved", F.lit(None).cast("bigint")))
 
     r = store.last_done("centroids", limit) or 0
     saved = store.load("centroids", r).collect()
-    prev = saved if r > 0 else None
-    while r < limit and store.read_note(f"stable-{r:05d}") is None:
-        cents = sorted((int(c["cid"]), float(c["x"]), float(c["y"])) for c in saved)
+    before = _sorted_centroids(store.load("centroids", r - 1).collect()) if until_stable and r > 0 else None
+    while r < limit and not (until_stable and r > 1 and not any(w["n_moved"] for w in saved)):
+        cents = _sorted_centroids(saved)
         if not cents:
             raise ValueError("no centroid left")
         # One job computes the round; its k result rows come back and are saved as the round.
-        rows = _run_round(pts, cents, id_col).collect()
+        rows = _round_stats(assign(pts, cents, id_col, before=before)).collect()
         table = spark.createDataFrame(rows, ROUND_SCHEMA) \
             .withColumn("n_centroids", F.lit(len(cents))).withColumn("round", F.lit(r + 1))
         table.coalesce(1).write.mode("overwrite").parquet(store.folder("centroids", r + 1))
         r += 1
         saved = rows
-        if until_stable and prev is not None and membership(rows) == membership(prev):
-            store.write_note(f"stable-{r:05d}", "assignments unchanged")
-            break
-        prev = rows
+        before = cents if until_stable else None
     if r == 0:
         raise ValueError("no rounds to run")
     history = spark.read.parquet(*[store.folder("centroids", i) for i in range(1, r + 1)])

@@ -24,7 +24,8 @@ from tessera.sources import sinks
 from tessera.sources.text import rejected
 from tessera.streaming import jobs as streaming
 
-MODULES = [graph, text, matrix, cluster, relational, sketch, incremental, streaming]
+# Where a job exists both as a stream and as a batch, its name means the stream.
+MODULES = [streaming, graph, text, matrix, cluster, relational, sketch, incremental]
 
 
 def find_job(name: str):

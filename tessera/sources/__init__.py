@@ -1,28 +1 @@
 """Readers for tables and raw delimited text, and writers for results."""
-
-from tessera.sources.tables import read_table
-from tessera.sources.text import (
-    adjacency_lines,
-    edge_lines,
-    family_lines,
-    lenient_edge_lines,
-    matrix_lines,
-    measure_lines,
-    point_lines,
-)
-from tessera.sources.sinks import snapshot, write_delimited, write_keyed_text, write_lines
-
-__all__ = [
-    "adjacency_lines",
-    "edge_lines",
-    "family_lines",
-    "lenient_edge_lines",
-    "matrix_lines",
-    "measure_lines",
-    "point_lines",
-    "read_table",
-    "snapshot",
-    "write_delimited",
-    "write_keyed_text",
-    "write_lines",
-]

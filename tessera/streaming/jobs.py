@@ -1,6 +1,7 @@
 """Streaming jobs over the edge, line, point and measure tables.
 
-Each job reads a table folder as a file stream (``max_files`` files per micro-batch),
+Each job reads a table folder as a file stream (all new files per micro-batch, or at most
+as many as the session setting ``spark.tessera.maxFilesPerTrigger`` says),
 keeps its running state in Spark's state store under ``<state_dir>/checkpoint`` and
 writes its result under ``<state_dir>``. The functions here run the stream with an
 ``availableNow`` trigger, which processes everything present and stops; the same
@@ -32,7 +33,7 @@ from tessera.sources.text import accepted, adjacency_lines, edge_lines, family_l
 from tessera.state import is_folder, new_state_dir
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream the rows of the table ``<tables_dir>/<name>.parquet``.
 
     When that path is a folder, every Parquet file landing in it is a new part of the
@@ -40,7 +41,9 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if most := spark.conf.get("spark.tessera.maxFilesPerTrigger", None):
+        reader = reader.option("maxFilesPerTrigger", most)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
@@ -124,18 +127,23 @@ def streaming_grouped_mean(spark: SparkSession, tables_dir: str, state_dir: str
 def streaming_edge_dedup(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """First sighting of each distinct edge, appended as edges appear.
 
-    The state keeps the earliest ``seen_at`` per edge; each batch appends the edges
-    whose earliest sighting it changed, so a late, earlier-dated row appends a
-    correction. The result takes the earliest appended value per edge.
+    The state keeps the earliest ``seen_at`` per edge and when the batch that brought it
+    started; each batch appends the edges whose earliest sighting it brought itself, so a
+    late, earlier-dated row appends a correction and a repeated edge appends nothing. The
+    result takes the earliest appended value per edge.
     """
     state_dir = state_dir or new_state_dir(spark, "streaming_edge_dedup")
     out = f"{state_dir}/sightings"
     first = read_stream(spark, tables_dir, "graph_edges") \
         .filter(F.col("src").isNotNull() & F.col("dst").isNotNull()) \
-        .groupBy("src", "dst").agg(F.min("seen_at").alias("first_seen"))
+        .withColumn("arrived", F.current_timestamp()) \
+        .groupBy("src", "dst").agg(
+            F.min(F.struct(F.col("seen_at").isNull().alias("unknown"), "seen_at", "arrived")).alias("first"),
+            F.max("arrived").alias("latest"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.filter("first.arrived = latest").select("src", "dst", F.col("first.seen_at").alias("first_seen")) \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     _run(first.writeStream.outputMode("update").foreachBatch(append), state_dir)
     return spark.read.parquet(out).groupBy("src", "dst").agg(F.min("first_seen").alias("first_seen"))

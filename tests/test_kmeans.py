@@ -5,7 +5,7 @@ import pytest
 
 from tessera.operators import kmeans as km
 
-from helpers import rows
+from helpers import rows, same_rows
 
 
 def pts(spark, coords):
@@ -84,6 +84,22 @@ def test_against_numpy_lloyd_and_resume(spark, scratch):
     assert {r[4] for r in conv_rows} == {conv_rounds}
     for cid, x, y, _, _ in conv_rows:
         assert (x, y) == pytest.approx(conv_expected[cid], rel=1e-9)
+    # Resumed midway, and once more after its end, it stops after the same round.
+    km.kmeans(spark, p, c, f"{scratch}/conv-resumed", until_stable=True, max_rounds=2)
+    for _ in range(2):
+        resumed, _ = km.kmeans(spark, p, c, f"{scratch}/conv-resumed", until_stable=True)
+        assert same_rows(resumed.collect(), conv.collect())
+
+
+def test_random_seeding_finds_separate_clusters(spark):
+    blobs = [(20.0 * b + dx, 20.0 * b + dy) for b in range(4) for dx in (0, 1, 2) for dy in (0, 1, 2)]
+    got = sorted((x, y, n) for _, x, y, n in rows(km.random_init_kmeans(pts(spark, blobs), k=4)))
+    assert sum(n for *_, n in got) == len(blobs) and len(got) == 4
+    # Every centre is the mean of the points that are nearest to it.
+    centres, points = np.array([g[:2] for g in got]), np.array(blobs)
+    own = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    for k in range(4):
+        assert centres[k] == pytest.approx(points[own == k].mean(axis=0))
 
 
 def test_distance_lists_sorted(spark):

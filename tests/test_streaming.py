@@ -79,6 +79,21 @@ def test_dedup_and_hourly_after_restart(spark, landing, scratch, data_root):
         "SELECT key, avg(value) FROM measures_all WHERE key IS NOT NULL GROUP BY key").collect())
 
 
+def test_dedup_appends_only_what_a_batch_changes(spark, landing, scratch):
+    tables, _ = landing
+    land(landing, 0)
+    spark.conf.set("spark.tessera.maxFilesPerTrigger", 1)
+    try:
+        jobs.streaming_edge_dedup(spark, tables, f"{scratch}/dedup")
+        land(landing, 1)
+        jobs.streaming_edge_dedup(spark, tables, f"{scratch}/dedup")
+    finally:
+        spark.conf.unset("spark.tessera.maxFilesPerTrigger")
+    appended = spark.read.parquet(f"{scratch}/dedup/sightings")
+    assert appended.select("batch_id").distinct().count() > 1
+    assert appended.count() == appended.select("src", "dst", "first_seen").distinct().count()
+
+
 def test_merged_table_is_idempotent_and_order_free(spark, scratch, data_root):
     edges = spark.read.parquet(str(data_root / "sf0.001" / "graph_edges.parquet"))
     days = sorted(r[0] for r in edges.selectExpr("to_date(seen_at) AS d").distinct().collect())[:6]
