@@ -104,15 +104,15 @@ def pagerank(spark: SparkSession, edges: DataFrame, state_dir: str, iterations:
         incoming = (
             copy_per_salt(ranks.select(F.col("id").alias("src"), "rank"), "src", hubs)
             .join(links, ["src", "salt"])
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
+            .select(F.col("dst").alias("id"), F.lit(None).cast("boolean").alias("has_out"),
+                    (F.col("rank") * F.col("share")).alias("inflow"))
         )
         base = (1.0 - damping) / n
-        nxt = ranks.select("id", "has_out").join(incoming, "id", "left").select(
-            "id", "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n)))
-            .alias("rank"),
-        )
+        # Old rows and messages meet in one aggregate, which saves a join per iteration.
+        nxt = ranks.select("id", "has_out", F.lit(0.0).alias("inflow")).unionByName(incoming) \
+            .groupBy("id").agg(F.max("has_out").alias("has_out"), F.sum("inflow").alias("inflow")) \
+            .select("id", "has_out",
+                    (F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(dangling / n))).alias("rank"))
         # The next iteration's dangling total is gathered while this one is written.
         seen = store.save_observed(
             "ranks", it, nxt,

@@ -9,7 +9,7 @@ exactly when some pair contributes to it, so a sum that cancels to zero is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.skew import join_splits, split_join
@@ -62,3 +62,26 @@ def product_row_sums(m: DataFrame, n: DataFrame, hot: DataFrame | None = None) -
     return multiply(m, n, hot).groupBy("i").agg(
         F.count(F.lit(1)).alias("n_cells"), F.sum("v").alias("total")
     )
+
+
+def similar_rows(spark: SparkSession, m: DataFrame, most: int = 10) -> DataFrame:
+    """``(i, rank, other, cosine)``: for each row of ``m``, the ``most`` rows most similar to it.
+
+    Only rows with a positive cosine are partners. Cosines that agree to twelve decimals
+    tie, and the smaller row index then comes first. Rows meet where both have a cell, and
+    each pair's products are summed once for both directions.
+    """
+    cells = m.groupBy("i", "j").agg(F.sum("v").alias("v")).filter("v <> 0")
+    norms = cells.groupBy("i").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("norm"))
+    unit = cells.join(norms, "i").select("i", "j", (F.col("v") / F.col("norm")).alias("v"))
+    left = unit.withColumnsRenamed({"i": "a", "v": "av"})
+    right = unit.withColumnsRenamed({"i": "b", "v": "bv"})
+    pairs = split_join(left, right, "j", join_splits(spark, left, right, "j"), ["a"], ["b"]).filter("a < b") \
+        .groupBy("a", "b").agg(F.sum(F.col("av") * F.col("bv")).alias("cosine")) \
+        .filter(F.round("cosine", 12) > 0)
+    both = F.explode(F.array(F.struct(F.col("a").alias("i"), F.col("b").alias("other")),
+                             F.struct(F.col("b").alias("i"), F.col("a").alias("other"))))
+    best = Window.partitionBy("i").orderBy(F.desc(F.round("cosine", 12)), "other")
+    return pairs.select(both.alias("pair"), "cosine").select("pair.*", "cosine") \
+        .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most) \
+        .select("i", "rank", "other", "cosine")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import kmeans as km
+from tessera.operators.cluster_count import compare_cluster_counts
+from tessera.plans import inputs
 from tessera.sources.tables import read_table
+from tessera.sources.text import accepted
 from tessera.state import new_state_dir
 
 
@@ -78,3 +81,17 @@ def centroid_distance_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_random_init(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means with 100 clusters seeded by k-means|| from the points, run to convergence."""
     return km.random_init_kmeans(_points(spark, tables_dir), k=100)
+
+
+def kmeans_from_text(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Five Lloyd rounds over the points of the raw files; lines that do not parse are left out."""
+    points = accepted(inputs.parsed_points(spark, tables_dir), "x", "y").withColumnRenamed("line_no", "point_id")
+    final, _ = km.kmeans(spark, points, _centroids(spark, tables_dir),
+                         state_dir or new_state_dir(spark, "kmeans_from_text"), rounds=5)
+    return final.select("cid", "x", "y", "n_points")
+
+
+def kmeans_choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error and silhouette of k-means with 10, 20, … 100 clusters."""
+    return compare_cluster_counts(spark, _points(spark, tables_dir), _centroids(spark, tables_dir),
+                                  list(range(10, 101, 10)))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import iso_week_start, utc_day
 from tessera.operators import adjacency as adj
-from tessera.operators import components, degrees, partition
+from tessera.operators import components, degrees, partition, structure
 from tessera.plans import inputs
+from tessera.sources.text import accepted
 from tessera.state import RoundStore, new_state_dir
 
 
@@ -26,6 +27,11 @@ def degree_distribution_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.degree_distribution_with_unreadable(inputs.lenient_edges(spark, tables_dir))
 
 
+def degree_distribution_from_text_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-degree distribution of the raw edge files; lines that do not parse count nowhere."""
+    return degrees.degree_distribution(accepted(inputs.parsed_edges(spark, tables_dir), "src"))
+
+
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge rows leaving each source."""
     return degrees.out_degrees(inputs.graph_edges(spark, tables_dir).select("src"))
@@ -182,6 +188,24 @@ def pagerank(spark: SparkSession, tables_dir: str, state_dir: str | None = None)
     )
 
 
+def triangle_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Links, triangles and local clustering coefficient of every vertex."""
+    return structure.triangle_counts(spark, inputs.usable_edges(spark, tables_dir),
+                                     state_dir or new_state_dir(spark, "triangle_counts"))
+
+
+def core_numbers(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Core number of every vertex, high in the dense centre and low at the fringe."""
+    return structure.core_numbers(spark, inputs.usable_edges(spark, tables_dir),
+                                  state_dir or new_state_dir(spark, "core_numbers"))
+
+
+def strongly_connected_components(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Groups of vertices that can all reach each other along directed edges."""
+    return structure.strongly_connected_components(spark, inputs.usable_edges(spark, tables_dir),
+                                                   state_dir or new_state_dir(spark, "strong_components"))
+
+
 def generic_message_passing(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Message passing with user rules, here: the largest id that reaches each vertex in 3 hops.
 

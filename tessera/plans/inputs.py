@@ -10,7 +10,9 @@ from tessera.sources.tables import read_table
 from tessera.sources.text import (
     accepted,
     adjacency_lines,
+    department_lines,
     edge_lines,
+    employee_lines,
     family_lines,
     lenient_edge_lines,
     matrix_lines,
@@ -58,6 +60,14 @@ def parsed_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measure_lines(raw_lines(spark, tables_dir, "measures"))
 
 
+def parsed_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return employee_lines(family_lines(read_table(spark, tables_dir, "staff_lines"), "employees"))
+
+
+def parsed_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return department_lines(family_lines(read_table(spark, tables_dir, "staff_lines"), "departments"))
+
+
 def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "graph_edges")
 

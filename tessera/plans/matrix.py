@@ -51,3 +51,8 @@ def matrix_multiply_from_text(spark: SparkSession, tables_dir: str) -> DataFrame
     entries = parse_matrix_lines(spark, tables_dir).select("matrix", "i", "j", "v")
     m, n = matrix.matrix_rows(entries, "M"), matrix.matrix_rows(entries, "N")
     return matrix.multiply(m, n, matrix.dense_inner_indices(spark, m, n))
+
+
+def similar_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten rows of M most similar to each of its rows by cosine."""
+    return matrix.similar_rows(spark, matrix.matrix_rows(_entries(spark, tables_dir), "M"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import relational as rel
 from tessera.operators import sketches
+from tessera.plans import inputs
 from tessera.sources.tables import read_table
+from tessera.sources.text import accepted
 
 
 def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,6 +23,14 @@ def employee_department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _joined(spark, tables_dir).select("dno", "ename", "dname")
 
 
+def employee_department_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The join run on the raw staff files; lines that do not parse are left out."""
+    employees = accepted(inputs.parsed_employees(spark, tables_dir), "dno", "ename")
+    departments = accepted(inputs.parsed_departments(spark, tables_dir), "dno", "dname")
+    return rel.equi_join(employees.select("dno", "ename"), departments.select("dno", "dname"), "dno") \
+        .select("dno", "ename", "dname")
+
+
 def employee_department_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join as one ``ename dname`` text value per matched pair."""
     return _joined(spark, tables_dir).select(F.concat_ws(" ", "ename", "dname").alias("line"))

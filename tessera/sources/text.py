@@ -217,6 +217,22 @@ def measure_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def employee_lines(lines: DataFrame) -> DataFrame:
+    """Strictly parse employee lines ``name,department number,address``; further fields are ignored."""
+    fields = _fields(F.col("line"))
+    return lines.select(*LINE_COLUMNS, F.get(fields, 0).alias("ename"), strict_int(F.get(fields, 1)).alias("dno"),
+                        F.get(fields, 2).alias("address")) \
+        .withColumn("valid", F.coalesce((F.col("ename") != "") & F.col("dno").isNotNull() & (F.col("address") != ""),
+                                        F.lit(False)))
+
+
+def department_lines(lines: DataFrame) -> DataFrame:
+    """Strictly parse department lines ``name,number``; further fields are ignored."""
+    fields = _fields(F.col("line"))
+    return lines.select(*LINE_COLUMNS, F.get(fields, 0).alias("dname"), strict_int(F.get(fields, 1)).alias("dno")) \
+        .withColumn("valid", F.coalesce((F.col("dname") != "") & F.col("dno").isNotNull(), F.lit(False)))
+
+
 def accepted(parsed: DataFrame, *columns: str) -> DataFrame:
     """Typed rows of the valid lines."""
     return parsed.filter(F.col("valid")).select("file", "line_no", *columns)
