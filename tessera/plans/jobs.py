@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,14 @@ def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None
         "degree_distribution": (["degree"], ["n_vertices"]),
         "grouped_mean": (["key"], ["mean"]),
         "employee_department_join": (["dno"], ["ename", "dname"]),
+        "degree_distribution_from_text_strict": (["degree"], ["n_vertices"]),
+        "employee_department_from_text": (["dno"], ["ename", "dname"]),
+    }
+    # Jobs that compute from raw lines, with the parsed lines they leave the bad ones out of.
+    from_lines = {
+        "degree_distribution_from_text_strict": [text.inputs.parsed_edges],
+        "employee_department_from_text": [text.inputs.parsed_employees, text.inputs.parsed_departments],
+        "kmeans_from_text": [text.inputs.parsed_points],
     }
     quarantined = {
         "parse_adjacency_lines": text.inputs.parsed_adjacency,
@@ -64,6 +73,10 @@ def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None
         "parse_point_lines": text.inputs.parsed_points,
         "parse_measure_lines": text.inputs.parsed_measures,
     }
+    if name in from_lines:
+        bad = [rejected(parsed(spark, tables)) for parsed in from_lines[name]]
+        _parquet(reduce(DataFrame.unionByName, bad), f"{out}/{name}_quarantine")
+        report["quarantined"] = spark.read.parquet(f"{out}/{name}_quarantine").count()
     if name in keyed:
         keys, values = keyed[name]
         sinks.write_keyed_text(_call(name, spark, tables, state), f"{out}/{name}", keys, values)
@@ -85,7 +98,7 @@ def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None
         labels = spark.read.parquet(f"{out}/{name}_labels")
         sinks.write_keyed_text(partition.partition_sizes(labels), f"{out}/{name}", ["label"], ["size"])
         report["invalid_lines"] = rejected(text.inputs.parsed_adjacency(spark, tables)).count()
-    elif name == "kmeans":
+    elif name in ("kmeans", "kmeans_from_text"):
         final = _call(name, spark, tables, state)
         sinks.write_lines(final.orderBy("cid"), f"{out}/{name}", "(%s,%s)", ["x", "y"])
     elif name in quarantined:

@@ -7,6 +7,7 @@ import pytest
 
 from tessera.operators import structure
 from tessera.operators.cluster_count import compare_cluster_counts
+from tessera.plans import jobs
 from tessera.state import RoundStore
 
 EDGES = "src bigint, dst bigint"
@@ -102,3 +103,13 @@ def test_cluster_counts_without_points(spark):
     none = spark.createDataFrame([], "x double, y double")
     one = spark.createDataFrame([(1, 0.0, 0.0)], "cid int, x double, y double")
     assert [tuple(r) for r in compare_cluster_counts(spark, none, one, [1]).collect()] == [(1, 0, 0.0, None)]
+
+
+@pytest.mark.parametrize("name", ["degree_distribution_from_text_strict", "employee_department_from_text",
+                                  "kmeans_from_text"])
+def test_jobs_on_raw_lines_write_text_and_a_quarantine(spark, data_root, scratch, name):
+    report = jobs.run(name, spark, str(data_root / "odd"), scratch)
+    bad = spark.read.parquet(f"{scratch}/{name}_quarantine")
+    assert bad.columns == ["file", "line_no", "line"] and bad.count() == report["quarantined"]
+    lines = [r.value for r in spark.read.text(f"{scratch}/{name}").collect()]
+    assert lines and all(line.startswith("(") if name == "kmeans_from_text" else "\t" in line for line in lines)
