@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.spans import cut_mask, with_spans
 from tessera.llm.storage import save
-from tessera.llm.textbytes import RangeHashes, in_large_batches, mixed, text_blocks
+from tessera.llm.textbytes import IS_SPACE, RangeHashes, in_large_batches, mixed, text_blocks
 
 WHOLE, SHORTER, REPLACED = 0, 1, 2
 
@@ -56,18 +56,18 @@ def stretches(n: int) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def lines_of(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``(id, at, line)``: a 128-bit key for each line long enough to count."""
+def lines_of(docs: DataFrame) -> DataFrame:
+    """``(id, at, line)``: a 128-bit key for each line that is not blank."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
                 starts, ends, text, number = line_bounds(data, offsets)
-                chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-                long = np.flatnonzero(chars[ends] - chars[starts] >= least_chars)
+                seen = np.r_[0, np.cumsum(~IS_SPACE[data])]
+                filled = np.flatnonzero(seen[ends] > seen[starts])
                 content = data.tobytes()
-                keys = [xxhash.xxh3_128_digest(content[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + text[long])), pa.array(number[long]),
+                keys = [xxhash.xxh3_128_digest(content[a:b]) for a, b in zip(starts[filled].tolist(), ends[filled].tolist())]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + text[filled])), pa.array(number[filled]),
                                                   pa.array(keys, pa.binary())], ["id", "at", "line"])
 
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, at bigint, line binary")
@@ -164,10 +164,11 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, *, least_ch
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, n_lines, n_removed, kept)``: documents without lines seen before.
 
-    Lines are what newlines separate. One of at least ``least_chars`` characters goes if the
-    same line, or one that differs by a single inserted, deleted or replaced character,
-    comes earlier in the corpus: in a document with a smaller id, or higher up in its own.
-    ``kept`` joins the remaining lines.
+    Lines are what newlines separate. One goes if the same line comes earlier in the corpus:
+    in a document with a smaller id, or higher up in its own. One of at least ``least_chars``
+    characters also goes if an earlier one differs by a single inserted, deleted or replaced
+    character; in shorter lines that is often another word or number. Blank lines stay, as
+    they separate paragraphs. ``kept`` joins the remaining lines.
 
     A null text has no lines and stays null; an empty one has one empty line, which stays.
     Ids are expected to be unique; a row without an id takes no part and is returned whole.
@@ -176,7 +177,7 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, *, least_ch
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named = docs.filter("id is not null and text is not null")
     near = near_lines(spark, named, least_chars)
-    lines = lines_of(named, least_chars)
+    lines = lines_of(named)
     counted = lines.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
     marked = counted.join(near.select(F.struct("id", "at").alias("first"), F.lit(True).alias("near")), "first", "left")
     repeated = save(spark, marked.filter("n > 1 or near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near")),

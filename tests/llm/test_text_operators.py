@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (decontaminate, lines, packing, passages, quality_classifier, repetition, simhash, substrings,
                          token_counts, warc)
 from tessera.state import new_state_dir
@@ -174,14 +175,21 @@ def test_repeated_lines_match_brute_force(spark):
         all_lines = [] if t is None else t.split("\n")
         kept = []
         for line in all_lines:
-            if len(line) < 20 or not any(one_edit(line, other) for other in seen):
+            near = len(line) >= 20 and any(len(other) >= 20 and one_edit(line, other) for other in seen)
+            if not line.strip() or not (near or line in seen):
                 kept.append(line)
-            if len(line) >= 20:
-                seen.append(line)
+            seen.append(line)
         expected[i] = (len(all_lines), len(all_lines) - len(kept), None if t is None else "\n".join(kept))
     assert by_id(lines.remove_repeated_lines(spark, frame(spark, rows))) == expected
 
 
+def test_copied_documents_of_short_lines_go_whole(spark):
+    text = "Contents\n\nA line that is long enough to have near copies\nThe end"
+    rows = [(1, text, len(text)), (2, text, len(text)), (3, "The end\n \nContents", 18), (4, "The End", 7), (5, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    assert by_id(corpus_pipeline.drop_repeated_lines(spark, docs, "")) == {i: (t, n) for i, t, n in rows if i in (1, 4, 5)}
+
+
 def test_repetition_counts_match_brute_force(spark):
     rows = corpus(8) + [(3000, "menu | home\nmenu | home\n" * 40), (3001, " ".join(f"w{i}" for i in range(80)))]
     expected = {}
