@@ -10,7 +10,12 @@ One trie over everything would visit too many pairs near its root, where all pre
 taken. The join therefore starts below it: the 64 bits are cut into blocks, and of
 ``max_bits + 2`` blocks at least two must be equal in any linked pair. For every choice of
 two blocks Spark brings together the fingerprints that agree there, and each such bucket
-is a subtree that one task joins with itself.
+is a subtree that one task joins with itself. A crowded bucket is cut into parts by a few
+more bits, and every pair of parts that are close enough is joined by itself.
+
+Only groups are wanted, not all pairs. So the closest pairs are linked first, and a pair of
+trie nodes is not followed once everything below it is in one group: a large group of near
+copies then costs about as much as its members, not as its pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +36,12 @@ from tessera.state import new_state_dir
 
 HASH_SEED = 42
 
+#: Fingerprints in a bucket from which it is divided among tasks.
+CROWDED = 1 << 16
+
+#: Pairs of trie nodes that a task follows at once.
+NODE_PAIRS = 1 << 14
+
 
 def shingle_hashes(text: bytes, shingle_words: int) -> list[int]:
     """XXH64 of each run of ``shingle_words`` words joined by spaces, A-Z in lower case."""
@@ -81,21 +92,71 @@ def block_masks(max_bits: int) -> list[int]:
     return [a | b for a, b in combinations(blocks, 2)]
 
 
-def trie_self_join(fps: np.ndarray, roots: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of fingerprints at most ``max_bits`` apart within each subtree.
-
-    ``fps`` is sorted within each subtree ``fps[roots[i]:roots[i + 1]]``, so that every
-    trie node is a range of it. All node pairs of one depth are followed at once.
+class Groups:
+    """Which of a task's fingerprints are joined by the links found so far."""
+
+    def __init__(self, n: int):
+        self._group = np.arange(n)
+        self._changes = np.arange(n)
+
+    def hold(self, a_lo: np.ndarray, a_hi: np.ndarray, b_lo: np.ndarray, b_hi: np.ndarray) -> np.ndarray:
+        """Whether all of each two ranges is in one group."""
+        group, changes = self._group, self._changes
+        return (group[a_lo] == group[b_lo]) & (changes[a_lo] == changes[a_hi - 1]) & (changes[b_lo] == changes[b_hi - 1])
+
+    def join(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Add links; returns the places of those that joined two groups."""
+        parent: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while (up := parent.get(x, x)) != x:
+                parent[x] = x = parent.get(up, up)
+            return x
+
+        kept = []
+        new = np.flatnonzero(self._group[a] != self._group[b])
+        for at, x, y in zip(new.tolist(), self._group[a[new]].tolist(), self._group[b[new]].tolist()):
+            rx, ry = root(x), root(y)
+            if rx != ry:
+                parent[rx] = ry
+                kept.append(at)
+        if kept:
+            names = np.arange(len(self._group))
+            names[list(parent)] = [root(x) for x in list(parent)]
+            self._group = names[self._group]
+            self._changes = np.r_[0, np.cumsum(self._group[1:] != self._group[:-1])]
+        return np.array(kept, np.int64)
+
+
+def trie_join(fps: np.ndarray, nodes: list[np.ndarray], max_bits: int,
+              groups: Groups | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of fingerprints at most ``max_bits`` apart, in chunks.
+
+    ``nodes`` are the pairs of ranges ``[a_lo, a_hi, b_lo, b_hi]`` to join, each range sorted,
+    so that every trie node below is a range too. Up to ``NODE_PAIRS`` node pairs are
+    followed at once and the others wait, which bounds the memory. What ``groups`` holds in
+    one group by then is left out.
     """
-    a_lo, a_hi = roots[:-1], roots[1:]
-    keep = a_hi - a_lo > 1
-    a_lo, a_hi = a_lo[keep], a_hi[keep]
-    b_lo, b_hi, apart = a_lo, a_hi, np.zeros(len(a_lo), np.int8)
-    for bit in range(63, -1, -1):
+    zeros: dict[int, np.ndarray] = {}
+    waiting = [(63, [*nodes, np.zeros(len(nodes[0]), np.int8)])]
+    while waiting:
+        bit, pairs = waiting.pop()
+        if len(pairs[0]) > NODE_PAIRS:
+            waiting.append((bit, [x[NODE_PAIRS:] for x in pairs]))
+            pairs = [x[:NODE_PAIRS] for x in pairs]
+        if groups:
+            open_pairs = ~groups.hold(*pairs[:4])
+            pairs = [x[open_pairs] for x in pairs]
+        a_lo, a_hi, b_lo, b_hi, apart = pairs
         if len(a_lo) == 0:
-            break
-        zeros = np.r_[0, np.cumsum((fps >> np.uint64(bit)) & np.uint64(1) == 0)]
-        a_mid, b_mid = a_lo + zeros[a_hi] - zeros[a_lo], b_lo + zeros[b_hi] - zeros[b_lo]
+            continue
+        if bit < 0:
+            yield a_lo, b_lo
+            continue
+        if bit not in zeros:
+            zeros[bit] = np.r_[0, np.cumsum((fps >> np.uint64(bit)) & np.uint64(1) == 0)].astype(np.int32)
+        below = zeros[bit]
+        a_mid, b_mid = a_lo + below[a_hi] - below[a_lo], b_lo + below[b_hi] - below[b_lo]
         other = a_lo != b_lo
         steps = [(a_lo, a_mid, b_lo, b_mid, apart, None), (a_mid, a_hi, b_mid, b_hi, apart, None),
                  (a_lo, a_mid, b_mid, b_hi, apart + 1, None), (a_mid, a_hi, b_lo, b_mid, apart + 1, other)]
@@ -104,30 +165,47 @@ def trie_self_join(fps: np.ndarray, roots: np.ndarray, max_bits: int) -> tuple[n
             ok = (ah > al) & (bh > bl) & (d <= max_bits) & ((al != bl) | (ah - al > 1))
             ok = ok if only is None else ok & only
             parts.append([x[ok] for x in (al, ah, bl, bh, d)])
-        a_lo, a_hi, b_lo, b_hi, apart = (np.concatenate(x) for x in zip(*parts))
-    return a_lo, b_lo
-
+        waiting.append((bit - 1, [np.concatenate(x) for x in zip(*parts)]))
 
-def spanning(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
-    """Those of the links that join two groups not yet joined by earlier ones."""
-    parent: dict[int, int] = {}
 
-    def root(x: int) -> int:
-        while (up := parent.get(x, x)) != x:
-            parent[x] = x = parent.get(up, up)
-        return x
+def spanning_links(fps: np.ndarray, nodes: list[np.ndarray], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Enough of the pairs that :func:`trie_join` finds to connect each group."""
+    groups, found = Groups(len(fps)), [np.zeros((2, 0), np.int64)]
+    for bits in range(1, max_bits + 1):
+        for a, b in trie_join(fps, nodes, bits, groups):
+            kept = groups.join(a, b)
+            found.append(np.stack([a[kept], b[kept]]))
+    a, b = np.concatenate(found, axis=1)
+    return a, b
 
-    kept: tuple[list[int], list[int]] = ([], [])
-    for x, y in zip(a.tolist(), b.tolist()):
-        rx, ry = root(x), root(y)
-        if rx != ry:
-            parent[rx] = ry
-            kept[0].append(x)
-            kept[1].append(y)
-    return kept
 
+def divided(spark: SparkSession, buckets: DataFrame, max_bits: int) -> DataFrame:
+    """``(fp, key, side)``: the fingerprints to join, by the key at which they meet.
 
-def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+    Those of side 0 are joined with each other, those of side 1 with those of side 2. A
+    bucket of more than ``CROWDED`` fingerprints is divided by those of its bits that halve
+    it best; a fingerprint then meets each part that differs in at most ``max_bits`` of them.
+    """
+    crowded = save(spark, buckets.groupBy("choice", "bucket").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWDED),
+                   "simhash-crowded")
+    if crowded.rows.isEmpty():
+        return buckets.select("fp", F.xxhash64("choice", "bucket").alias("key"), F.lit(0).alias("side"))
+    ones = [F.struct(F.abs(2 * F.sum(F.shiftright("fp", b).bitwiseAND(F.lit(1))) - F.count(F.lit(1))), F.lit(b).alias("bit"))
+            for b in range(64)]
+    cuts = (buckets.join(crowded.for_join(), ["choice", "bucket"]).groupBy("choice", "bucket")
+            .agg(F.array_sort(F.array(*ones)).alias("ones"), F.ceil(F.log2(F.max("n") / CROWDED)).cast("int").alias("depth"))
+            .select("choice", "bucket", F.slice("ones.bit", F.lit(1), F.col("depth")).alias("bits"),
+                    F.expr(f"filter(sequence(0, shiftleft(1, depth) - 1), x -> bit_count(x) <= {max_bits})").alias("flips")))
+    part = F.expr("aggregate(bits, 0, (p, b) -> 2 * p + cast(shiftright(fp, b) & 1 as int))")
+    other = F.col("part").bitwiseXOR(F.col("flip"))
+    return (buckets.join(save(spark, cuts, "simhash-cuts").for_join(), ["choice", "bucket"], "left")
+            .select("fp", "choice", "bucket", F.coalesce(part, F.lit(0)).alias("part"),
+                    F.explode(F.coalesce("flips", F.array(F.lit(0)))).alias("flip"))
+            .select("fp", F.xxhash64("choice", "bucket", F.least("part", other), "flip").alias("key"),
+                    F.when(F.col("flip") == 0, 0).when(F.col("part") < other, 1).otherwise(2).alias("side")))
+
+
+def fingerprint_links(spark: SparkSession, distinct: DataFrame, max_bits: int) -> DataFrame:
     """``(src, dst)``: links between the distinct fingerprints ``fp`` that are at most
     ``max_bits`` apart, enough of them to connect each group."""
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in block_masks(max_bits)])
@@ -136,21 +214,23 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(table: pa.Table) -> pa.RecordBatch:
-            fp, choice, bucket = (table.column(c).to_numpy() for c in ("fp", "choice", "bucket"))
-            new = np.r_[True, (choice[1:] != choice[:-1]) | (bucket[1:] != bucket[:-1])]
-            i, j = spanning(*trie_self_join(fp.view(np.uint64), np.r_[np.flatnonzero(new), len(fp)], max_bits))
+            fp, key, side = (table.column(c).to_numpy() for c in ("fp", "key", "side"))
+            lo = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (side[1:] != side[:-1])])
+            hi = np.r_[lo[1:], len(fp)]
+            alone = np.flatnonzero((side[lo] == 0) & (hi - lo > 1))
+            first = np.flatnonzero((side[lo[:-1]] == 1) & (side[lo[1:]] == 2) & (key[lo[:-1]] == key[lo[1:]]))
+            a, b = np.r_[alone, first], np.r_[alone, first + 1]
+            i, j = spanning_links(fp.view(np.uint64), [lo[a], hi[a], lo[b], hi[b]], max_bits)
             return pa.RecordBatch.from_arrays([pa.array(fp[i]), pa.array(fp[j])], ["src", "dst"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            # A bucket may go on in the next batch: its rows wait for the rest.
-            choice, bucket = batch.column("choice").to_numpy(), batch.column("bucket").to_numpy()
-            last = np.flatnonzero((choice != choice[-1]) | (bucket != bucket[-1]))
-            cut = int(last[-1]) + 1 if len(last) else 0
-            if held and (cut or held[-1].column("choice")[-1].as_py() != choice[0]
-                         or held[-1].column("bucket")[-1].as_py() != bucket[0]):
+            # A key may go on in the next batch: its rows wait for the rest.
+            key = batch.column("key").to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))
+            if held and (cut or held[-1].column("key")[-1].as_py() != key[0]):
                 yield linked(pa.Table.from_batches([*held, batch.slice(0, cut)]))
                 held = []
             elif cut:
@@ -162,7 +242,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     # Signed order puts the fingerprints with the top bit set first; sorting by that bit's
     # complement keeps every subtree's range in trie order.
     trie_order = F.col("fp").bitwiseXOR(F.lit(-(1 << 63)))
-    return (buckets.repartition("choice", "bucket").sortWithinPartitions("choice", "bucket", trie_order)
+    return (divided(spark, buckets, max_bits).repartition("key").sortWithinPartitions("key", "side", trie_order)
             .mapInArrow(run, "src bigint, dst bigint"))
 
 
@@ -181,7 +261,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, *, shingle_words:
                 "simhash-documents").rows
     distinct = save(spark, docs.groupBy("fp").agg(F.min(id_col).cast("bigint").alias("smallest")),
                     "simhash-fingerprints").rows
-    groups = connected_components(spark, fingerprint_links(distinct.select("fp"), max_bits),
+    groups = connected_components(spark, fingerprint_links(spark, distinct.select("fp"), max_bits),
                                   new_state_dir(spark, "simhash-groups"))
     member = distinct.join(groups.withColumnRenamed("id", "fp"), "fp", "left") \
         .select("fp", "smallest", F.coalesce("component", "fp").alias("group"))

@@ -88,7 +88,9 @@ def brute_simhash(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [1 << 16, 3])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     rows = corpus(3)
     rows += [(2000 + i, " ".join(("word%d" % (k if k != 7 * i else -i)) for k in range(300))) for i in range(30)]
     prints = {i: brute_simhash(t) for i, t in rows}
@@ -110,12 +112,22 @@ def test_trie_join_finds_all_close_pairs():
     base = rng.integers(0, 2**64, 40, dtype=np.uint64)
     flips = sum(np.uint64(1) << rng.integers(0, 64, (40, 20), dtype=np.uint64) for _ in range(3))
     fps = np.unique(np.r_[base, (base[:, None] ^ flips).ravel()])
-    a, b = simhash.trie_self_join(fps, np.array([0, len(fps)]), 4)
+    whole = [np.array([x]) for x in (0, len(fps), 0, len(fps))]
+    a, b = (np.concatenate(x) for x in zip(*simhash.trie_join(fps, whole, 4)))
     apart = np.bitwise_count(fps[:, None] ^ fps[None, :])
     assert {frozenset(p) for p in zip(a.tolist(), b.tolist())} == \
         {frozenset(p) for p in np.argwhere(apart <= 4).tolist() if p[0] != p[1]}
 
 
+def test_large_group_is_linked_without_all_its_pairs(monkeypatch):
+    fps = np.arange(1 << 14, dtype=np.uint64) << np.uint64(30)  # 12 million pairs at most 4 bits apart
+    seen, join = [], simhash.Groups.join
+    monkeypatch.setattr(simhash.Groups, "join", lambda self, a, b: seen.append(len(a)) or join(self, a, b))
+    a, b = simhash.spanning_links(fps, [np.array([x]) for x in (0, len(fps), 0, len(fps))], 4)
+    assert len(a) == len(fps) - 1 and np.bitwise_count(fps[a] ^ fps[b]).max() <= 4
+    assert max(seen) <= simhash.NODE_PAIRS and sum(seen) < 14 * len(fps)
+
+
 def test_repeated_strings_match_brute_force(spark):
     rows = corpus(5)
     count = Counter(t[k:k + 200] for t in ((t or "").encode() for _, t in rows) for k in range(len(t) - 199))
