@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 REMEMBERED_WORDS = 600_000
 
 #: Where an ASCII letter or digit meets ASCII punctuation.
-WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[!-/:-@\[-`{-~])")
+WORD_END = re.compile(rb"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{-~])")
 
 
 class WordEncoder:
-    """Token ids, as little-endian 32-bit bytes, from a lower-casing word tokenizer.
+    """Token ids, as little-endian 32-bit bytes, from a word tokenizer.
 
-    Works for tokenizers that ignore case, drop white space, and split there and between
-    letters and punctuation before anything else: a text's ids are then those of its
-    parts in order, and few parts are new.
+    Works for tokenizers that drop white space, and split there and between letters and
+    punctuation before anything else: a text's ids are then those of its parts in order,
+    and few parts are new. Parts keep their case, as a capital and its small letter may
+    compose differently with the accent that follows.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -41,8 +42,8 @@ class WordEncoder:
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> bytes:
-        # Special tokens are found before case is dropped and may hold punctuation.
-        words = (text if b"<|" in text else WORD_END.sub(b" ", text.lower())).split()
+        # Special tokens are found before anything is split and may hold punctuation.
+        words = (text if b"<|" in text else WORD_END.sub(b" ", text)).split()
         known = self._known
         new = list({w for w in words if w not in known})
         if new:

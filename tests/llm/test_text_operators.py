@@ -224,7 +224,8 @@ def test_packing_round_trip(spark):
 
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     whole = Tokenizer.from_file(path)
-    rows = corpus(9) + [(4000, "It's <|endoftext|> DON'T a≠b 12,5... x y"), (4001, "long words " * 3000)]
+    rows = corpus(9) + [(4000, "It's <|endoftext|> DON'T a≠b 12,5... x y"), (4001, "long words " * 3000),
+                        (4002, "H\u0331anukkah J\u030c x T\u0308 W\u030a, h\u0331 j\u030c")]
     pieces = defaultdict(list)
     for r in packing.pack(frame(spark, rows), path).collect():
         pieces[r.doc_id].append(r)
