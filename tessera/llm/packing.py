@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import save
+
 #: Words whose token ids each Python worker remembers, at about 200 bytes each. Texts
 #: repeat most of their words, and looking one up is many times faster than encoding it.
 REMEMBERED_WORDS = 600_000
@@ -79,7 +81,8 @@ def pack(documents: DataFrame, tokenizer_path: str, *, longest: int = 2048, end_
 
     ``tokens`` holds ``length`` ids as little-endian 32-bit integers; ``start`` is their
     place in the document, whose ``doc_tokens`` ids end with ``end_id``. Each piece is the
-    only one of its sequence, so ``offset`` is 0; ``length`` names the bucket.
+    only one of its sequence, so ``offset`` is 0; ``length`` names the bucket. Rows come
+    bucket by bucket, a long bucket over several partitions.
 
     A null or empty text is just the end id. Repeated rows are packed each on their own;
     other columns are ignored. ``tokenizer_path`` must be readable on every executor.
@@ -107,4 +110,7 @@ def pack(documents: DataFrame, tokenizer_path: str, *, longest: int = 2048, end_
     docs = documents.select(id_col, text_col)
     pieces = docs.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, start bigint, "
                                   "length bigint, tokens binary, doc_tokens bigint")
-    return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("bigint"))
+    # Saved first, as finding the range of each partition would encode every text once more.
+    saved = save(documents.sparkSession, pieces.withColumn("sequence_id", F.monotonically_increasing_id()), "packed-pieces").rows
+    return (saved.repartitionByRange("length", "sequence_id").sortWithinPartitions("length", "sequence_id")
+            .withColumn("offset", F.lit(0).cast("bigint")))

@@ -227,7 +227,9 @@ def test_packing_round_trip(spark):
     rows = corpus(9) + [(4000, "It's <|endoftext|> DON'T a≠b 12,5... x y"), (4001, "long words " * 3000),
                         (4002, "H\u0331anukkah J\u030c x T\u0308 W\u030a, h\u0331 j\u030c")]
     pieces = defaultdict(list)
-    for r in packing.pack(frame(spark, rows), path).collect():
+    packed = packing.pack(frame(spark, rows), path).collect()
+    assert [r.length for r in packed] == sorted(r.length for r in packed)
+    for r in packed:
         pieces[r.doc_id].append(r)
     sequences = [p.sequence_id for x in pieces.values() for p in x]
     assert len(sequences) == len(set(sequences))
