@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontaminate, lines, packing, passages, quality_classifier, repetition, simhash, substrings,
-                         token_counts, warc)
+from tessera.llm import (decontaminate, infilling, lines, packing, passages, quality_classifier, repetition, sharding,
+                         simhash, substrings, token_counts, warc)
 from tessera.sources.tables import read_table
 from tessera.state import new_state_dir
 
@@ -104,3 +104,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = quality_classifier.score(read_table(spark, tables_dir, "documents"), quality_model(spark, tables_dir))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, out of 40 with nearly equal bytes."""
+    placed = sharding.assign_shards(spark, read_table(spark, tables_dir, "documents"), shards=40)
+    text = F.coalesce("document.text", F.lit(""))
+    return placed.select("document.doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with a middle of whole lines moved to its end, and what undoing that gives."""
+    moved = infilling.move_middles(read_table(spark, tables_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
