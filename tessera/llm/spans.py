@@ -13,25 +13,28 @@ from tessera.llm.storage import save
 from tessera.llm.textbytes import merged_ranges
 
 
-def with_spans(spark: SparkSession, documents: DataFrame, spans: DataFrame, name: str) -> DataFrame:
-    """``documents`` ``(id, text)`` with the merged ``spans`` ``(id, start, end)`` of each:
-    two equally long lists ``starts`` and ``ends``, null where nothing is cut."""
+def with_spans(spark: SparkSession, documents: DataFrame, spans: DataFrame, name: str,
+               keys: list[str] | None = None) -> DataFrame:
+    """``documents`` with the merged ``spans`` ``(start, end)`` of each: two equally long lists
+    ``starts`` and ``ends``, null where nothing is cut. ``keys``, the id unless given, tell
+    whose a span is."""
+    keys = keys or ["id"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts, ends = [], []
-            for parts in batch.column(1):
+            for parts in batch.column(len(keys)):
                 a, b = merged_ranges(*(parts.values.field(i).to_numpy().astype(np.int64) for i in (0, 1)))
                 starts.append(a)
                 ends.append(b)
             lists = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(starts, lists), pa.array(ends, lists)],
-                                             ["id", "starts", "ends"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keys)], pa.array(starts, lists), pa.array(ends, lists)],
+                                             [*keys, "starts", "ends"])
 
-    kind = documents.schema["id"].dataType.simpleString()
-    merged = save(spark, spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")))
-                  .mapInArrow(merge, f"id {kind}, starts array<bigint>, ends array<bigint>"), name)
-    return documents.join(merged.for_join(), "id", "left")
+    kinds = "".join(f"{key} {documents.schema[key].dataType.simpleString()}, " for key in keys)
+    merged = save(spark, spans.groupBy(*keys).agg(F.collect_list(F.struct("start", "end")))
+                  .mapInArrow(merge, f"{kinds}starts array<bigint>, ends array<bigint>"), name)
+    return documents.join(merged.for_join(), keys, "left")
 
 
 def cut_mask(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -144,10 +144,15 @@ def test_repeated_strings_match_brute_force(spark):
     assert {i: (*x[:3], bytes(x[3])) for i, x in got.items()} == expected
 
 
-@pytest.mark.parametrize("bucket_rows", [2000, 3])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, bucket_rows):
+@pytest.mark.parametrize("bucket_rows, copies", [(2000, 100), (3, 100), (3, 5)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, bucket_rows, copies):
     monkeypatch.setattr(passages, "BUCKET_ROWS", bucket_rows)
+    monkeypatch.setattr(passages, "COPIES", copies)
     rows, first = corpus(6), {}
+    # Large groups: copies of a long and of a short text, and near copies with one word changed.
+    words = [f"w{k}" for k in range(120)]
+    rows += [(1000 + i, " ".join(words)) for i in range(20)] + [(1100 + i, "a short text") for i in range(20)]
+    rows += [(1200 + i, " ".join(words[:5 * i] + ["new"] + words[5 * i + 1:])) for i in range(20)]
     for i, t in sorted(rows, key=lambda r: r[0]):
         w = (t or "").encode().split()
         for k in range(len(w) - 12):
@@ -163,6 +168,13 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, bucket_rows):
     assert by_id(passages.remove_repeated_passages(spark, frame(spark, rows))) == expected
 
 
+def test_rows_with_one_id_lose_only_their_own_repeated_passages(spark):
+    long, other = " ".join(f"a{k}" for k in range(50)), " ".join(f"b{k}" for k in range(50))
+    rows = [(1, long), (2, long), (2, other), (2, other), (3, other)]
+    got = Counter(tuple(r)[:3] for r in passages.remove_repeated_passages(spark, frame(spark, rows)).collect())
+    assert got == {(1, 50, 0): 1, (2, 50, 50): 1, (2, 50, 0): 2, (3, 50, 50): 1}
+
+
 def one_edit(a, b):
     if len(a) < len(b):
         a, b = b, a
