@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import density
 from tessera.operators import kmeans as km
 from tessera.operators.cluster_count import compare_cluster_counts
 from tessera.plans import inputs
@@ -95,3 +96,9 @@ def kmeans_choose_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error and silhouette of k-means with 10, 20, … 100 clusters."""
     return compare_cluster_counts(spark, _points(spark, tables_dir), _centroids(spark, tables_dir),
                                   list(range(10, 101, 10)))
+
+
+def density_clusters(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Clusters of any shape: points with ten others within 0.3005 form their cores, stray points have none."""
+    return density.density_clusters(spark, _points(spark, tables_dir), state_dir or new_state_dir(spark, "density"),
+                                    radius=0.3005, min_points=10)
