@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import iso_week_start, utc_day
 from tessera.operators import adjacency as adj
-from tessera.operators import components, degrees, partition, structure
+from tessera.operators import balance, components, degrees, partition, structure
 from tessera.plans import inputs
 from tessera.sources.text import accepted
 from tessera.state import RoundStore, new_state_dir
@@ -165,6 +165,22 @@ def partition_edge_cut(spark: SparkSession, tables_dir: str, state_dir: str | No
     return partition.edge_cut(edges, labels)
 
 
+def balanced_partition(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The listed vertices in ten parts of nearly equal size with few links between them."""
+    state_dir, a = _adjacency_run(spark, tables_dir, "balanced_partition", state_dir)
+    listed = adj.listed_ids(a)
+    return balance.balanced_partition(spark, listed, balance.mutual_links(listed, adj.adjacency_to_edges(a)),
+                                      f"{state_dir}/balance", parts=10)
+
+
+def balanced_partition_links(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """How many links of the adjacency graph run within and between its ten balanced parts."""
+    state_dir = state_dir or new_state_dir(spark, "balanced_partition")
+    parts = balanced_partition(spark, tables_dir, state_dir)
+    links = RoundStore(spark, f"{state_dir}/balance").load("links", 0)
+    return balance.links_within_and_between(links, parts)
+
+
 def seeded_hop_distance(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Breadth-first search from the partition seeds run to completion."""
     state_dir, a = _adjacency_run(spark, tables_dir, "seeded_hop_distance", state_dir)

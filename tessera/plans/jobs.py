@@ -23,6 +23,7 @@ from tessera.operators import partition
 from tessera.plans import cluster, graph, incremental, matrix, relational, sketch, text
 from tessera.sources import sinks
 from tessera.sources.text import rejected
+from tessera.state import new_state_dir
 from tessera.streaming import jobs as streaming
 
 # Where a job exists both as a stream and as a batch, its name means the stream.
@@ -98,6 +99,10 @@ def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None
         labels = spark.read.parquet(f"{out}/{name}_labels")
         sinks.write_keyed_text(partition.partition_sizes(labels), f"{out}/{name}", ["label"], ["size"])
         report["invalid_lines"] = rejected(text.inputs.parsed_adjacency(spark, tables)).count()
+    elif name == "balanced_partition":
+        state = state or new_state_dir(spark, name)
+        _parquet(_call(name, spark, tables, state), f"{out}/{name}")
+        report |= graph.balanced_partition_links(spark, tables, state).first().asDict()
     elif name in ("kmeans", "kmeans_from_text"):
         final = _call(name, spark, tables, state)
         sinks.write_lines(final.orderBy("cid"), f"{out}/{name}", "(%s,%s)", ["x", "y"])
