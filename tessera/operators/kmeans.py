@@ -1,10 +1,10 @@
 """Lloyd's k-means from given centroids, and nearest-centroid assignment.
 
-Centroids are few (k rows, checked against ``MAX_CENTROIDS``) while points are many.
-The nearest centroid of every point is found by ``mapInArrow``: each task receives
-Arrow batches of points and computes the distances to all centroids with numpy,
-block by block, keeping the first (lowest-cid) centroid at the smallest distance. That
-is one pass over the points with no join, no cross product and no shuffle of points.
+Centroids are few while points are many. The nearest centroid of every point is found by
+``mapInArrow``: each task receives Arrow batches of points and compares them with all
+centroids, through a k-d tree where these are many, keeping the first (lowest-cid) centroid
+at the smallest distance. That is one pass over the points with no join, no cross product
+and no shuffle of points. More than ``CENTROIDS_AT_ONCE`` centroids take one pass for each so many.
 Spark's own expressions for the same job would need one generated expression per
 centroid, which compiles again every round and runs slower by an order of magnitude.
 
@@ -16,26 +16,40 @@ round; a rerun resumes from the last saved round.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.centroid_tree import CentroidTree
 from tessera.state import RoundStore
 
-# Centroids are read to the driver and shipped to the tasks with the function; a table
-# larger than this is refused rather than pulled whole through the driver.
-MAX_CENTROIDS = 65_536
+#: Centroids that pass through the driver to the tasks at once, of some 24 bytes each.
+CENTROIDS_AT_ONCE = 1 << 20
 # Centroids per numpy block, bounding a task's memory at batch rows x block doubles.
 CENTROID_BLOCK = 256
+#: Elements of distance lists that a task holds at once.
+LIST_ITEMS = 1 << 20
+
+
+def sorted_centroids(rows) -> list[tuple[int, float, float]]:
+    return sorted((int(c["cid"]), float(c["x"]), float(c["y"])) for c in rows)
 
 
-def _centroid_rows(centroids: DataFrame, limit: int = MAX_CENTROIDS) -> list[tuple[int, float, float]]:
-    """Collect centroids ``(cid, x, y)`` sorted by cid; refuses more than ``limit`` rows."""
-    rows = centroids.select("cid", "x", "y").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} centroids")
-    return sorted((int(r["cid"]), float(r["x"]), float(r["y"])) for r in rows)
+def _centroid_blocks(centroids: DataFrame) -> Iterator[list[tuple[int, float, float]]]:
+    """All centroids ``(cid, x, y)`` in blocks of about ``CENTROIDS_AT_ONCE``, each sorted by cid."""
+    columns = centroids.select("cid", "x", "y")
+    rows = columns.limit(CENTROIDS_AT_ONCE + 1).collect()
+    if len(rows) <= CENTROIDS_AT_ONCE:
+        yield sorted_centroids(rows)
+        return
+    blocks = math.ceil(centroids.count() / CENTROIDS_AT_ONCE)
+    for number in range(blocks):
+        yield sorted_centroids(columns.filter(F.pmod(F.xxhash64("cid"), F.lit(blocks)) == number).collect())
 
 
 def assign(points: DataFrame, cents: list[tuple[int, float, float]], id_col: str = "point_id",
@@ -57,8 +71,13 @@ def assign(points: DataFrame, cents: list[tuple[int, float, float]], id_col: str
     old = columns(before) if before else None
     block = CENTROID_BLOCK
 
-    # Both run in the tasks; they use only numpy, pyarrow and the values captured above.
+    trees = {}
+
+    # Both run in the tasks, which build a tree of their own at most once.
     def nearest(px, py, cx, cy):
+        if cx.shape[0] > 4 * block:
+            tree = trees.get(id(cx)) or trees.setdefault(id(cx), CentroidTree(cx, cy))
+            return tree.nearest(px, py)
         d = np.full(px.shape[0], np.inf)
         i = np.zeros(px.shape[0], dtype=np.int64)
         rows = np.arange(px.shape[0])
@@ -99,10 +118,18 @@ def usable_points(points: DataFrame, id_col: str = "point_id", x: str = "x", y:
 
 def nearest_centroid(points: DataFrame, centroids: DataFrame, id_col: str = "point_id",
                      x: str = "x", y: str = "y") -> DataFrame:
-    """``(point_id, cid, distance)`` for every point with both coordinates."""
-    cents = _centroid_rows(centroids)
-    return assign(usable_points(points, id_col, x, y), cents, id_col, x, y) \
-        .select(id_col, "cid", "distance")
+    """``(point_id, cid, distance)`` for every point with both coordinates.
+
+    The number of centroids has no limit. Each block of them finds its nearest, and a point
+    keeps the best of those, the lowest cid of equally near ones.
+    """
+    usable = usable_points(points, id_col, x, y)
+    found = [assign(usable, cents, id_col, x, y).select(id_col, "cid", "distance") for cents in _centroid_blocks(centroids)]
+    if len(found) == 1:
+        return found[0]
+    # Blocks run one after another within a task, so it holds the tree of one of them at a time.
+    best = F.min(F.struct("distance", "cid")).alias("best")
+    return reduce(DataFrame.unionByName, found).groupBy(id_col).agg(best).select(id_col, "best.cid", "best.distance")
 
 
 def centroid_distances(points: DataFrame, centroids: DataFrame, id_col: str = "point_id",
@@ -112,7 +139,7 @@ def centroid_distances(points: DataFrame, centroids: DataFrame, id_col: str = "p
     The list is sorted by distance, then centroid x, then centroid y; equal centroids
     appear as equal elements. Lists are built as Arrow arrays straight from numpy.
     """
-    cents = _centroid_rows(centroids)
+    cents = sorted_centroids(centroids.select("cid", "x", "y").collect())  # as many as a list of the result holds
     if not cents:
         raise ValueError("the centroid table is empty")
     cx = np.array([c[1] for c in cents], dtype=np.float64)
@@ -121,7 +148,8 @@ def centroid_distances(points: DataFrame, centroids: DataFrame, id_col: str = "p
     item = pa.struct([("distance", pa.float64()), ("x", pa.float64()), ("y", pa.float64())])
 
     def distance_lists(batches):
-        for b in batches:
+        rows = max(1, LIST_ITEMS // k)
+        for b in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
             n = b.num_rows
             px = b.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
             py = b.column(2).to_numpy(zero_copy_only=False).astype(np.float64)
@@ -162,10 +190,6 @@ def _round_stats(assigned: DataFrame) -> DataFrame:
 ROUND_SCHEMA = "cid bigint, n_points bigint, x double, y double, cost double, n_moved bigint"
 
 
-def _sorted_centroids(rows) -> list[tuple[int, float, float]]:
-    return sorted((int(c["cid"]), float(c["x"]), float(c["y"])) for c in rows)
-
-
 def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, state_dir: str,
            rounds: int | None = 5, until_stable: bool = False, max_rounds: int = 100,
            id_col: str = "point_id", x: str = "x", y: str = "y") -> tuple[DataFrame, DataFrame]:
@@ -197,9 +221,9 @@ def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, state_d
 
     r = store.last_done("centroids", limit) or 0
     saved = store.load("centroids", r).collect()
-    before = _sorted_centroids(store.load("centroids", r - 1).collect()) if until_stable and r > 0 else None
+    before = sorted_centroids(store.load("centroids", r - 1).collect()) if until_stable and r > 0 else None
     while r < limit and not (until_stable and r > 1 and not any(w["n_moved"] for w in saved)):
-        cents = _sorted_centroids(saved)
+        cents = sorted_centroids(saved)
         if not cents:
             raise ValueError("no centroid left")
         # One job computes the round; its k result rows come back and are saved as the round.
@@ -222,19 +246,19 @@ def kmeans(spark: SparkSession, points: DataFrame, centroids: DataFrame, state_d
     return final, rounds_table
 
 
-def random_init_kmeans(points: DataFrame, k: int = 100, seed: int = 7, max_iter: int = 300,
+def random_init_kmeans(points: DataFrame, k: int = 100, seed: int = 7,
                        id_col: str = "point_id", x: str = "x", y: str = "y") -> DataFrame:
     """``(cid, x, y, n_points)``: k-means with k-means|| seeding chosen from the points.
 
-    Uses Spark ML's distributed k-means with ``tol=0``, so it stops when no centre
-    moves (or after ``max_iter`` iterations); cids number the clusters from 0.
+    Uses Spark ML's distributed k-means until no centre moves by more than what the order of
+    a sum can change; cids number the clusters from 0.
     """
     from pyspark.ml.clustering import KMeans as SparkKMeans
     from pyspark.ml.feature import VectorAssembler
 
     pts = usable_points(points, id_col, x, y)
     vec = VectorAssembler(inputCols=[x, y], outputCol="features").transform(pts)
-    model = SparkKMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||",
+    model = SparkKMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, initMode="k-means||",
                         featuresCol="features", predictionCol="cid").fit(vec)
     return model.transform(vec).groupBy(F.col("cid").cast("bigint").alias("cid")).agg(
         F.avg(x).alias("x"), F.avg(y).alias("y"), F.count(F.lit(1)).alias("n_points")

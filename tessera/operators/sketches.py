@@ -74,3 +74,30 @@ def approx_group_median(df: DataFrame, key: str = "key", value: str = "value",
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Each row kept independently with probability ``fraction``; repeatable by ``seed``."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+#: Log2 of the buckets of a stored sketch: its estimates have a standard error of about 0.6%.
+STORED_SKETCH_SIZE = 15
+
+
+def source_sketches(edges: DataFrame) -> DataFrame:
+    """``(day, sketch)``: a mergeable summary of the distinct sources of each UTC day."""
+    return edges.filter(F.col("src").isNotNull()).groupBy(utc_day(F.col("seen_at")).alias("day")) \
+        .agg(F.hll_sketch_agg("src", STORED_SKETCH_SIZE).alias("sketch"))
+
+
+def distinct_in_last_days(sketches: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """``(day, n_<k>_days, ...)``: estimated distinct values in the last ``k`` days, for every calendar day.
+
+    Each of the ``periods`` ends with the day itself. Days without a sketch between the
+    first and the last one get a row too.
+    """
+    days = sketches.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first is not null") \
+        .select(F.explode(F.sequence("first", "last")).alias("day"))
+    # A day's sketch goes to each of the days whose longest period it belongs to.
+    later = F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("later")
+    spread = sketches.select(F.col("day").alias("of"), "sketch", later).withColumn("day", F.date_add("of", F.col("later")))
+    merged = spread.groupBy("day").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("later") < k, F.col("sketch")))).cast("double").alias(f"n_{k}_days")
+        for k in periods])
+    return days.join(merged, "day", "left").fillna(0.0)

@@ -84,9 +84,10 @@ def kmeans_random_init(spark: SparkSession, tables_dir: str) -> DataFrame:
     return km.random_init_kmeans(_points(spark, tables_dir), k=100)
 
 
-def kmeans_from_text(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def kmeans_from_text(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                     files: inputs.Files = None) -> DataFrame:
     """Five Lloyd rounds over the points of the raw files; lines that do not parse are left out."""
-    points = accepted(inputs.parsed_points(spark, tables_dir), "x", "y").withColumnRenamed("line_no", "point_id")
+    points = accepted(inputs.parsed_points(spark, tables_dir, files), "x", "y").withColumn("point_id", F.lit(0).cast("bigint"))
     final, _ = km.kmeans(spark, points, _centroids(spark, tables_dir),
                          state_dir or new_state_dir(spark, "kmeans_from_text"), rounds=5)
     return final.select("cid", "x", "y", "n_points")

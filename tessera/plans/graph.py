@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import iso_week_start, utc_day
 from tessera.operators import adjacency as adj
-from tessera.operators import balance, components, degrees, partition, structure
+from tessera.operators import balance, components, degrees, partition, structure, timeline
 from tessera.plans import inputs
 from tessera.sources.text import accepted
 from tessera.state import RoundStore, new_state_dir
@@ -18,18 +18,18 @@ def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return degrees.degree_distribution(inputs.graph_edges(spark, tables_dir).select("src"))
 
 
-def degree_distribution_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def degree_distribution_text(spark: SparkSession, tables_dir: str, files: inputs.Files = None) -> DataFrame:
     """Out-degree distribution of the raw edge files read leniently.
 
     Lines whose source field cannot be read add one ``(0, 0)`` row, the mark a count
     over a null group leaves.
     """
-    return degrees.degree_distribution_with_unreadable(inputs.lenient_edges(spark, tables_dir))
+    return degrees.degree_distribution_with_unreadable(inputs.lenient_edges(spark, tables_dir, files))
 
 
-def degree_distribution_from_text_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+def degree_distribution_from_text_strict(spark: SparkSession, tables_dir: str, files: inputs.Files = None) -> DataFrame:
     """Out-degree distribution of the raw edge files; lines that do not parse count nowhere."""
-    return degrees.degree_distribution(accepted(inputs.parsed_edges(spark, tables_dir), "src"))
+    return degrees.degree_distribution(accepted(inputs.parsed_edges(spark, tables_dir, files), "src"))
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def first_seeds_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           ["line_no"]).select("file", "line_no", "id")
 
 
-def _adjacency_run(spark: SparkSession, tables_dir: str, job: str, state_dir: str | None):
+def _adjacency_run(spark: SparkSession, tables_dir: str, job: str, state_dir: str | None, files: inputs.Files = None):
     """A run folder plus the valid adjacency lines parsed once and saved in it.
 
     Seeds, edges and vertex sets of a run all come from this one saved copy, so the
@@ -113,7 +113,7 @@ def _adjacency_run(spark: SparkSession, tables_dir: str, job: str, state_dir: st
     state_dir = state_dir or new_state_dir(spark, job)
     store = RoundStore(spark, state_dir)
     if not store.done("adjacency", 0):
-        store.save("adjacency", 0, inputs.adjacency(spark, tables_dir))
+        store.save("adjacency", 0, inputs.adjacency(spark, tables_dir, files))
     return state_dir, store.load("adjacency", 0)
 
 
@@ -121,9 +121,10 @@ def _seeds(adjacency: DataFrame, n: int) -> DataFrame:
     return partition.first_rows_per_group(adjacency, n, "file", ["line_no"]).select("id").distinct()
 
 
-def bfs_partition_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def bfs_partition_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                         files: inputs.Files = None) -> DataFrame:
     """Each vertex's breadth-first seed label and depth (8 hops, smallest nearest seed)."""
-    state_dir, a = _adjacency_run(spark, tables_dir, "bfs_partition", state_dir)
+    state_dir, a = _adjacency_run(spark, tables_dir, "bfs_partition", state_dir, files)
     return partition.bfs_partition(spark, a, _seeds(a, 10), f"{state_dir}/bfs", max_hops=8)
 
 
@@ -132,10 +133,10 @@ def bfs_partition(spark: SparkSession, tables_dir: str, state_dir: str | None =
     return partition.partition_sizes(bfs_partition_labels(spark, tables_dir, state_dir))
 
 
-def max_label_partition_labels(spark: SparkSession, tables_dir: str,
-                               state_dir: str | None = None) -> DataFrame:
+def max_label_partition_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                               files: inputs.Files = None) -> DataFrame:
     """Each listed vertex's label from spreading over listed vertices (6 hops, largest seed)."""
-    state_dir, a = _adjacency_run(spark, tables_dir, "max_label_partition", state_dir)
+    state_dir, a = _adjacency_run(spark, tables_dir, "max_label_partition", state_dir, files)
     return partition.max_label_partition(spark, a, _seeds(a, 5), f"{state_dir}/spread", max_hops=6)
 
 
@@ -144,9 +145,10 @@ def max_label_partition(spark: SparkSession, tables_dir: str, state_dir: str | N
     return partition.partition_sizes(max_label_partition_labels(spark, tables_dir, state_dir))
 
 
-def edge_partition_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def edge_partition_labels(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                          files: inputs.Files = None) -> DataFrame:
     """Each edge endpoint's label from spreading over all endpoints (6 hops, largest seed)."""
-    state_dir, a = _adjacency_run(spark, tables_dir, "edge_partition", state_dir)
+    state_dir, a = _adjacency_run(spark, tables_dir, "edge_partition", state_dir, files)
     return partition.edge_partition(spark, adj.adjacency_to_edges(a), _seeds(a, 5),
                                     f"{state_dir}/spread", max_hops=6)
 
@@ -165,9 +167,10 @@ def partition_edge_cut(spark: SparkSession, tables_dir: str, state_dir: str | No
     return partition.edge_cut(edges, labels)
 
 
-def balanced_partition(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def balanced_partition(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                       files: inputs.Files = None) -> DataFrame:
     """The listed vertices in ten parts of nearly equal size with few links between them."""
-    state_dir, a = _adjacency_run(spark, tables_dir, "balanced_partition", state_dir)
+    state_dir, a = _adjacency_run(spark, tables_dir, "balanced_partition", state_dir, files)
     listed = adj.listed_ids(a)
     return balance.balanced_partition(spark, listed, balance.mutual_links(listed, adj.adjacency_to_edges(a)),
                                       f"{state_dir}/balance", parts=10)
@@ -247,3 +250,19 @@ def daily_new_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     seen = e.select(F.col("src").alias("id"), "seen_at").unionByName(e.select(F.col("dst").alias("id"), "seen_at"))
     first = seen.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min("seen_at").alias("first"))
     return first.groupBy(utc_day(F.col("first")).alias("day")).agg(F.count(F.lit(1)).alias("n_new"))
+
+
+def triggering_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every edge observation with the latest earlier one that reached its source from elsewhere."""
+    edges = inputs.graph_edges(spark, tables_dir).select("src", "dst", "seen_at").filter("src is not null and dst is not null")
+    arrivals = edges.filter("src <> dst").groupBy(F.col("dst").alias("src"), "seen_at").agg(F.min("src").alias("from_id"))
+    return timeline.latest_before(edges, arrivals, "src", "seen_at").select(
+        "src", "dst", "seen_at", "mark.from_id", F.col("mark.seen_at").alias("from_seen_at"))
+
+
+def joint_activity(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """How long linked vertices are active at once, each for ``minutes`` after every edge it sends."""
+    edges = inputs.graph_edges(spark, tables_dir)
+    pairs = edges.filter("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    seen = edges.filter("src is not null").select(F.col("src").alias("id"), F.col("seen_at").alias("at"))
+    return timeline.joint_activity(pairs, timeline.active_stretches(seen, minutes * 60_000_000))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import iso_week_start, utc_day
 from tessera.operators.merge import MergedTable
+from tessera.operators.sketches import distinct_in_last_days, source_sketches
 from tessera.plans import inputs
 from tessera.state import new_state_dir
 
@@ -75,3 +76,20 @@ def daily_out_degree_upsert(spark: SparkSession, tables_dir: str, state_dir: str
     for d in _periods(edges, day):
         merge_degree_batch(table, edges.filter(_within(d, 1)), f"day={d.isoformat()}")
     return table.read().select("src", "degree", "first_seen", "last_seen")
+
+
+def daily_source_sketches(spark: SparkSession, state_dir: str) -> MergedTable:
+    """The stored summaries of each day's sources. Late rows merge into the summary of their own day."""
+    return MergedTable(spark, state_dir, ["day"], {"sketch": F.hll_union_agg})
+
+
+def rolling_active_sources(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Estimated distinct sources of the last 7 and 28 days, for every day, from stored daily summaries.
+
+    With the same ``state_dir`` the edges are not read again. To add rows that came later, merge
+    their :func:`~tessera.operators.sketches.source_sketches` into :func:`daily_source_sketches`.
+    """
+    table = daily_source_sketches(spark, state_dir or new_state_dir(spark, "source_sketches"))
+    if not table.merged_batches():
+        table.merge(source_sketches(inputs.graph_edges(spark, tables_dir).select("src", "seen_at")), "first")
+    return distinct_in_last_days(table.read(), (7, 28))

@@ -1,6 +1,9 @@
 """Run a job and write its outputs.
 
-``python -m tessera.plans.jobs NAME --tables DIR --out DIR [--state DIR] [--strict]``
+``python -m tessera.plans.jobs NAME --tables DIR --out DIR [--state DIR] [--files PATH ...] [--strict]``
+
+With ``--files`` a job on raw text reads those files instead of a table of lines. A job on two
+kinds of files takes one path for each, in the order of its parameters.
 
 Text results follow the line formats of the original programs: ``key<TAB>value`` for
 the degree, matrix, join and mean results, comma-separated lines for delimited
@@ -38,11 +41,15 @@ def find_job(name: str):
     raise KeyError(f"no job named {name}")
 
 
-def _call(name: str, spark: SparkSession, tables: str, state: str | None) -> DataFrame:
+def _call(name: str, spark: SparkSession, tables: str, state: str | None, files: list[str] | None = None) -> DataFrame:
     f = find_job(name)
+    takes = [p for p in inspect.signature(f).parameters if p.endswith("files")]
+    if files and not takes:
+        raise ValueError(f"{name} reads no text files")
+    given = dict(zip(takes, [files] if len(takes) == 1 else files or []))
     if state is not None and "state_dir" in inspect.signature(f).parameters:
-        return f(spark, tables, state_dir=state)
-    return f(spark, tables)
+        given["state_dir"] = state
+    return f(spark, tables, **given)
 
 
 def _parquet(df: DataFrame, path: str) -> None:
@@ -50,7 +57,7 @@ def _parquet(df: DataFrame, path: str) -> None:
 
 
 def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None = None,
-        strict: bool = False) -> dict:
+        strict: bool = False, files: list[str] | None = None) -> dict:
     """Run job ``name`` over ``tables`` and write its outputs under ``out``; returns a report."""
     out = out.rstrip("/")
     report: dict = {"job": name}
@@ -66,6 +73,7 @@ def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None
         "degree_distribution_from_text_strict": [text.inputs.parsed_edges],
         "employee_department_from_text": [text.inputs.parsed_employees, text.inputs.parsed_departments],
         "kmeans_from_text": [text.inputs.parsed_points],
+        "matrix_multiply_from_text": [text.inputs.parsed_matrix],
     }
     quarantined = {
         "parse_adjacency_lines": text.inputs.parsed_adjacency,
@@ -75,36 +83,38 @@ def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None
         "parse_measure_lines": text.inputs.parsed_measures,
     }
     if name in from_lines:
-        bad = [rejected(parsed(spark, tables)) for parsed in from_lines[name]]
+        readers = from_lines[name]
+        paths = [files] if len(readers) == 1 else files or [None] * len(readers)
+        bad = [text.inputs.bad_lines(spark, parsed(spark, tables, own), own) for parsed, own in zip(readers, paths)]
         _parquet(reduce(DataFrame.unionByName, bad), f"{out}/{name}_quarantine")
         report["quarantined"] = spark.read.parquet(f"{out}/{name}_quarantine").count()
     if name in keyed:
         keys, values = keyed[name]
-        sinks.write_keyed_text(_call(name, spark, tables, state), f"{out}/{name}", keys, values)
-    elif name == "sparse_matrix_multiply":
-        cells = _call(name, spark, tables, state).orderBy("i", "j")
+        sinks.write_keyed_text(_call(name, spark, tables, state, files), f"{out}/{name}", keys, values)
+    elif name in ("sparse_matrix_multiply", "matrix_multiply_from_text"):
+        cells = _call(name, spark, tables, state, files).orderBy("i", "j")
         sinks.write_keyed_text(cells, f"{out}/{name}", ["i", "j"], ["v"])
     elif name in ("degree_distribution_text", "employee_department_address"):
-        sinks.write_delimited(_call(name, spark, tables, state), f"{out}/{name}")
+        sinks.write_delimited(_call(name, spark, tables, state, files), f"{out}/{name}")
     elif name == "employee_department_lines":
-        _call(name, spark, tables, state).write.mode("overwrite").text(f"{out}/{name}")
+        _call(name, spark, tables, state, files).write.mode("overwrite").text(f"{out}/{name}")
     elif name == "edges_to_adjacency":
-        adj = _call(name, spark, tables, state)
+        adj = _call(name, spark, tables, state, files)
         adj.select(F.concat_ws(",", F.col("src").cast("string"),
                                F.array_join(F.col("adjacent").cast("array<string>"), ",")).alias("value")) \
             .write.mode("overwrite").text(f"{out}/{name}")
     elif name in ("bfs_partition", "max_label_partition", "edge_partition"):
-        labels = _call(f"{name}_labels", spark, tables, state)
+        labels = _call(f"{name}_labels", spark, tables, state, files)
         _parquet(labels, f"{out}/{name}_labels")
         labels = spark.read.parquet(f"{out}/{name}_labels")
         sinks.write_keyed_text(partition.partition_sizes(labels), f"{out}/{name}", ["label"], ["size"])
-        report["invalid_lines"] = rejected(text.inputs.parsed_adjacency(spark, tables)).count()
+        report["invalid_lines"] = rejected(text.inputs.parsed_adjacency(spark, tables, files)).count()
     elif name == "balanced_partition":
         state = state or new_state_dir(spark, name)
-        _parquet(_call(name, spark, tables, state), f"{out}/{name}")
+        _parquet(_call(name, spark, tables, state, files), f"{out}/{name}")
         report |= graph.balanced_partition_links(spark, tables, state).first().asDict()
     elif name in ("kmeans", "kmeans_from_text"):
-        final = _call(name, spark, tables, state)
+        final = _call(name, spark, tables, state, files)
         sinks.write_lines(final.orderBy("cid"), f"{out}/{name}", "(%s,%s)", ["x", "y"])
     elif name in quarantined:
         parsed = quarantined[name](spark, tables)
@@ -114,9 +124,9 @@ def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None
         report["quarantined"] = n_bad
         if strict and n_bad:
             raise ValueError(f"{n_bad} lines failed the strict reader; see {out}/{name}_quarantine")
-        _parquet(_call(name, spark, tables, state), f"{out}/{name}")
+        _parquet(_call(name, spark, tables, state, files), f"{out}/{name}")
     else:
-        _parquet(_call(name, spark, tables, state), f"{out}/{name}")
+        _parquet(_call(name, spark, tables, state, files), f"{out}/{name}")
     return report
 
 
@@ -126,10 +136,11 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--tables", required=True)
     ap.add_argument("--out", required=True)
     ap.add_argument("--state")
+    ap.add_argument("--files", nargs="+")
     ap.add_argument("--strict", action="store_true")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"tessera-{args.name}").getOrCreate()
-    print(run(args.name, spark, args.tables, args.out, args.state, args.strict))
+    print(run(args.name, spark, args.tables, args.out, args.state, args.strict, args.files))
 
 
 if __name__ == "__main__":

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import matrix
+from tessera.plans import inputs
 from tessera.sources.tables import read_table
+from tessera.sources.text import accepted
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,16 +43,18 @@ def matrix_product_row_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matrix.product_row_sums(m, n, matrix.dense_inner_indices(spark, m, n))
 
 
-def matrix_multiply_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product M × N read from the raw coordinate files, bad lines quarantined.
+def matrix_multiply_from_text(spark: SparkSession, tables_dir: str, m_files: inputs.Files = None,
+                              n_files: inputs.Files = None) -> DataFrame:
+    """The product M × N read from the raw coordinate files; lines that do not parse are left out.
 
-    The matrix of a line comes from its file name; lines the strict reader rejects are
-    left out, exactly as ``parse_matrix_lines`` leaves them out.
+    Given paths tell the matrices apart; in the table of lines the file names do.
     """
-    from tessera.plans.text import parse_matrix_lines
 
-    entries = parse_matrix_lines(spark, tables_dir).select("matrix", "i", "j", "v")
-    m, n = matrix.matrix_rows(entries, "M"), matrix.matrix_rows(entries, "N")
+    def factor(name: str, files: inputs.Files) -> DataFrame:
+        entries = accepted(inputs.parsed_matrix(spark, tables_dir, files), "matrix", "i", "j", "v")
+        return matrix.matrix_rows(entries.withColumn("matrix", F.lit(name)) if files else entries, name)
+
+    m, n = factor("M", m_files), factor("N", n_files)
     return matrix.multiply(m, n, matrix.dense_inner_indices(spark, m, n))
 
 

@@ -23,10 +23,11 @@ def employee_department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _joined(spark, tables_dir).select("dno", "ename", "dname")
 
 
-def employee_department_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def employee_department_from_text(spark: SparkSession, tables_dir: str, employee_files: inputs.Files = None,
+                                  department_files: inputs.Files = None) -> DataFrame:
     """The join run on the raw staff files; lines that do not parse are left out."""
-    employees = accepted(inputs.parsed_employees(spark, tables_dir), "dno", "ename")
-    departments = accepted(inputs.parsed_departments(spark, tables_dir), "dno", "dname")
+    employees = accepted(inputs.parsed_employees(spark, tables_dir, employee_files), "dno", "ename")
+    departments = accepted(inputs.parsed_departments(spark, tables_dir, department_files), "dno", "dname")
     return rel.equi_join(employees.select("dno", "ename"), departments.select("dno", "dname"), "dno") \
         .select("dno", "ename", "dname")
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.functions.parsing import drop_one_cr, strict_double, strict_int, strict_long
-from tessera.sources.text import accepted, adjacency_lines, read_text_files, rejected
+from tessera.sources.text import accepted, adjacency_lines, number_lines, rejected, scan_text_files
 
 
 def _strict(field: Column, data_type) -> Column:
@@ -63,28 +63,35 @@ def parse_records(lines: DataFrame, schema: StructType, sep: str = ",",
     return parsed.withColumn("valid", valid)
 
 
+def _checked(scanned: DataFrame, parsed: DataFrame, rows: DataFrame, on_error: str) -> DataFrame | tuple[DataFrame, DataFrame]:
+    """``rows`` if no line is bad, or with the bad lines beside them; only these are numbered."""
+    if on_error == "quarantine":
+        return rows, number_lines(scanned, rejected(parsed))
+    if on_error != "fail":
+        raise ValueError("on_error must be 'fail' or 'quarantine'")
+    bad = rejected(parsed).limit(1)
+    if bad.isEmpty():
+        return rows
+    first = number_lines(scanned, bad).first()
+    raise ValueError(f"bad line {first['line_no']} in {first['file']}: {first['line']!r}")
+
+
 def read_records(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
                  on_error: str = "fail") -> DataFrame | tuple[DataFrame, DataFrame]:
     """Strict typed scan of the text files under ``path``.
 
-    ``on_error="fail"`` raises when any line is bad and returns the rows;
-    ``on_error="quarantine"`` returns ``(rows, bad_lines)``.
+    ``on_error="fail"`` looks for a bad line first, raises an error if there is one and
+    returns the rows; ``on_error="quarantine"`` returns ``(rows, bad_lines)``. Either way
+    the rows come from one scan of the files.
     """
-    parsed = parse_records(read_text_files(spark, path), schema, sep)
-    rows = accepted(parsed, *schema.fieldNames()).drop("file", "line_no")
-    if on_error == "quarantine":
-        return rows, rejected(parsed)
-    if on_error != "fail":
-        raise ValueError("on_error must be 'fail' or 'quarantine'")
-    bad = rejected(parsed).limit(1).collect()
-    if bad:
-        raise ValueError(f"bad line {bad[0]['line_no']} in {bad[0]['file']}: {bad[0]['line']!r}")
-    return rows
+    scanned = scan_text_files(spark, path)
+    parsed = parse_records(scanned, schema, sep)
+    return _checked(scanned, parsed, parsed.filter("valid").select(*schema.fieldNames()), on_error)
 
 
 def read_lenient(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Every line of the text files under ``path``; unreadable or missing fields are null."""
-    parsed = parse_records(read_text_files(spark, path), schema, sep, trim=True)
+    parsed = parse_records(scan_text_files(spark, path), schema, sep, trim=True)
     return parsed.select(*schema.fieldNames())
 
 
@@ -114,15 +121,13 @@ def read_matrix(spark: SparkSession, path: str, name: str | None = None, on_erro
 
 
 def read_adjacency(spark: SparkSession, path: str, on_error: str = "fail"):
-    """Adjacency lines ``id,n1,n2,...`` as ``(file, line_no, id, adjacent)``; a lone id has no neighbours."""
-    parsed = adjacency_lines(read_text_files(spark, path))
-    rows = accepted(parsed, "id", "adjacent")
-    if on_error == "quarantine":
-        return rows, rejected(parsed)
-    bad = rejected(parsed).limit(1).collect()
-    if bad:
-        raise ValueError(f"bad line {bad[0]['line_no']} in {bad[0]['file']}: {bad[0]['line']!r}")
-    return rows
+    """Adjacency lines ``id,n1,n2,...`` as ``(file, line_no, id, adjacent)``; a lone id has no neighbours.
+
+    ``line_no`` sorts the lines of a file but does not count them (see :func:`scan_text_files`).
+    """
+    scanned = scan_text_files(spark, path)
+    parsed = adjacency_lines(scanned)
+    return _checked(scanned, parsed, accepted(parsed, "id", "adjacent"), on_error)
 
 
 __all__ = [

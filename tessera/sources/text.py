@@ -1,7 +1,7 @@
 """Readers for headerless comma-separated text, one row per line.
 
 Raw lines come as a DataFrame of ``(file, line_no, line)``: either a table of lines or
-:func:`read_text_files` over a folder. Each reader parses with Column expressions and
+:func:`scan_text_files` over a folder. Each reader parses with Column expressions and
 keeps a boolean ``valid`` column, so one scan feeds both the typed rows and the
 quarantine of lines that do not parse (:func:`accepted` and :func:`rejected`).
 
@@ -28,35 +28,40 @@ from tessera.functions.parsing import (
 LINE_COLUMNS = ["file", "line_no", "line"]
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files into ``(file, line_no, line)`` with 1-based line numbers.
+def scan_text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read text files into ``(file, line_no, line)`` in a single scan.
 
-    Line numbers are computed without sorting a whole file in one task: each input
-    split is numbered locally from the row ids Spark assigns within a partition, and
-    splits are offset by the line counts of the earlier splits of the same file, which
-    is a small table with one row per split.
+    ``line_no`` is a line's place, not yet its number: the part of the file it was read with
+    and its row there. Places sort like the lines of the file. :func:`number_lines` turns
+    them into numbers for the rows that need one.
     """
-    raw = spark.read.text(path).select(
+    return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("rid"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("row")).alias("line_no"),
         F.col("value").alias("line"),
     )
-    splits = raw.groupBy("file", "block").agg(
-        F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")
-    )
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    return (
-        raw.join(splits.select("file", "block", "first_rid", "offset"), ["file", "block"])
-        .select(
-            "file",
-            (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
-            "line",
-        )
-    )
+
+
+def number_lines(scanned: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` of :func:`scan_text_files` with 1-based line numbers.
+
+    Each part of a file is numbered by the row ids that Spark gives within a partition, and
+    the parts are offset by the line counts of the earlier ones, a small table with one
+    row per part. No file is sorted or read whole in one task.
+    """
+    parts = scanned.groupBy("file", F.col("line_no.block").alias("block")).agg(
+        F.min("line_no.row").alias("first_row"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first_row") + 1).alias("shift"))
+    return rows.withColumn("block", F.col("line_no.block")).join(parts, ["file", "block"]) \
+        .withColumn("line_no", F.col("line_no.row") + F.col("shift")).select(rows.columns)
+
+
+def read_text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read text files into ``(file, line_no, line)`` with 1-based line numbers."""
+    scanned = scan_text_files(spark, path)
+    return number_lines(scanned, scanned)
 
 
 def family_lines(lines: DataFrame, family: str) -> DataFrame:
@@ -164,11 +169,11 @@ def lenient_edge_lines(lines: DataFrame) -> DataFrame:
 def matrix_lines(lines: DataFrame) -> DataFrame:
     """Strictly parse coordinate lines ``i,j,v``; the matrix name comes from the file name.
 
-    The name is the text between ``matrix/`` and the next ``-``, e.g. ``M`` for
+    The name is what stands before the first ``-`` after the last ``matrix/``, e.g. ``M`` for
     ``matrix/M-00000.txt``.
     """
     fields = _fields(F.col("line"))
-    name = F.substring_index(F.expr("substr(file, 8)"), "-", 1)
+    name = F.substring_index(F.substring_index("file", "matrix/", -1), "-", 1)
     return (
         lines.select(*LINE_COLUMNS, name.alias("matrix"), fields.alias("_f"))
         .select(

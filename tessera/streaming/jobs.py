@@ -184,7 +184,7 @@ def streaming_nearest_centroid(spark: SparkSession, tables_dir: str,
     """Nearest fixed centroid of each arriving point, appended through the file sink."""
     state_dir = state_dir or new_state_dir(spark, "streaming_nearest_centroid")
     out = f"{state_dir}/assignments"
-    cents = km._centroid_rows(read_table(spark, tables_dir, "centroids"))
+    cents = km.sorted_centroids(read_table(spark, tables_dir, "centroids").collect())
     points = km.usable_points(read_stream(spark, tables_dir, "points"))
     assigned = km.assign(points, cents).select("point_id", "cid", "distance")
     _run(assigned.writeStream.format("parquet").option("path", out).outputMode("append"), state_dir)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import kmeans as km
+from tessera.operators.centroid_tree import CentroidTree
 
 from helpers import rows, same_rows
 
@@ -107,3 +108,26 @@ def test_distance_lists_sorted(spark):
     c = cents(spark, [(3, 4), (0, 1), (0, -1), (3, 4)])
     (row,) = km.centroid_distances(p, c).collect()
     assert [tuple(e) for e in row.centroids] == [(1.0, 0.0, -1.0), (1.0, 0.0, 1.0), (5.0, 3.0, 4.0), (5.0, 3.0, 4.0)]
+
+
+def test_tree_finds_the_first_of_the_nearest_centroids():
+    rng = np.random.default_rng(3)
+    cx, cy = np.round(rng.normal(0, 5, (2, 3000)), 1)  # many share a place
+    cx[:200], cy[:200] = 1.0, 1.0
+    cx[-1], cy[-1] = 1e7, -1e7
+    px, py = np.round(rng.normal(0, 6, (2, 400)), 2)
+    px[:3], py[:3] = (1.0, 9e6, -1e9), (1.0, -9e6, 1e9)
+    away = np.sqrt((px[:, None] - cx) ** 2 + (py[:, None] - cy) ** 2)
+    found, distance = CentroidTree(cx, cy).nearest(px, py)
+    assert (found == away.argmin(axis=1)).all() and (distance == away.min(axis=1)).all()
+
+
+@pytest.mark.parametrize("at_once", [1 << 20, 30_000])
+def test_nearest_of_more_centroids_than_a_short_integer_counts(spark, monkeypatch, at_once):
+    monkeypatch.setattr(km, "CENTROIDS_AT_ONCE", at_once)
+    # A lattice of 300 x 300 centroids; the point's nearest one follows from rounding.
+    centroids = spark.range(90_000).selectExpr("id cid", "cast(id % 300 as double) x", "cast(id div 300 as double) y")
+    points = spark.range(3000).selectExpr("id point_id", "(id * 37 % 2990) / 10.0 + 0.01 x", "(id * 71 % 2990) / 10.0 + 0.02 y")
+    got = km.nearest_centroid(points, centroids).join(points, "point_id") \
+        .selectExpr("count(*) n", "count_if(cid = round(x) + 300 * round(y)) good").first()
+    assert tuple(got) == (3000, 3000)
