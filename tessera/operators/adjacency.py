@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.skew import join_splits, split_join
@@ -71,3 +71,17 @@ def two_hop_walks(spark: SparkSession, edges: DataFrame) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.sum(F.col("w1") * F.col("w2")).alias("n_walks"))
     )
+
+
+def link_recommendations(spark: SparkSession, edges: DataFrame, most: int = 10) -> DataFrame:
+    """``(id, rank, other, n_common)``: vertices to suggest to each vertex as new neighbours.
+
+    ``other`` is listed by ``n_common`` neighbours of ``id``, but not by itself. The first ``most``
+    are kept, those with the most common neighbours first and the smaller id of equal ones.
+    Spark keeps no more per vertex in each partition before it shuffles them.
+    """
+    links = edges.filter("src <> dst").distinct()
+    fresh = two_hop_walks(spark, links).filter("src <> dst").join(links, ["src", "dst"], "left_anti")
+    order = Window.partitionBy("src").orderBy(F.col("n_walks").desc(), "dst")
+    return fresh.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most) \
+        .select(F.col("src").alias("id"), "rank", F.col("dst").alias("other"), F.col("n_walks").alias("n_common"))

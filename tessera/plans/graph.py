@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import iso_week_start, utc_day
 from tessera.operators import adjacency as adj
-from tessera.operators import balance, components, degrees, partition, structure, timeline
+from tessera.operators import balance, components, degrees, partition, paths, sketches, structure, timeline
 from tessera.plans import inputs
 from tessera.sources.text import accepted
 from tessera.state import RoundStore, new_state_dir
@@ -266,3 +266,30 @@ def joint_activity(spark: SparkSession, tables_dir: str, minutes: int = 30) -> D
     pairs = edges.filter("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
     seen = edges.filter("src is not null").select(F.col("src").alias("id"), F.col("seen_at").alias("at"))
     return timeline.joint_activity(pairs, timeline.active_stretches(seen, minutes * 60_000_000))
+
+
+def link_recommendations(spark: SparkSession, tables_dir: str, files: inputs.Files = None) -> DataFrame:
+    """Up to ten new neighbours for each vertex of the adjacency graph, by common neighbours."""
+    return adj.link_recommendations(spark, adj.adjacency_to_edges(inputs.adjacency(spark, tables_dir, files)))
+
+
+def _busiest(edges: DataFrame, seeds: list[int] | None) -> DataFrame:
+    """``(id)``: the given seeds, or the ten vertices that send the most edges."""
+    if seeds is not None:
+        return edges.sparkSession.createDataFrame([(s,) for s in seeds], "id bigint")
+    return sketches.top_sources(edges, 10).select(F.col("src").alias("id"))
+
+
+def weighted_shortest_paths(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                            seeds: list[int] | None = None) -> DataFrame:
+    """Distance of each vertex from the nearest seed, where a link seen n times is 1/n long."""
+    edges = inputs.usable_edges(spark, tables_dir)
+    links = edges.groupBy("src", "dst").agg((1.0 / F.count(F.lit(1))).alias("weight"))
+    return paths.shortest_paths(spark, links, _busiest(edges, seeds), state_dir or new_state_dir(spark, "shortest_paths"))
+
+
+def earliest_arrival(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                     seeds: list[int] | None = None) -> DataFrame:
+    """When something that starts at the seeds can first reach each vertex along edges in time order."""
+    edges = inputs.graph_edges(spark, tables_dir).filter("src is not null and dst is not null")
+    return paths.earliest_arrivals(spark, edges, _busiest(edges, seeds), state_dir or new_state_dir(spark, "earliest_arrival"))
