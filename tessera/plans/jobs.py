@@ -113,6 +113,11 @@ def run(name: str, spark: SparkSession, tables: str, out: str, state: str | None
         state = state or new_state_dir(spark, name)
         _parquet(_call(name, spark, tables, state, files), f"{out}/{name}")
         report |= graph.balanced_partition_links(spark, tables, state).first().asDict()
+    elif name == "truncated_svd":
+        _parquet(_call(name, spark, tables, state), f"{out}/{name}")
+        rows = spark.read.parquet(f"{out}/{name}").filter("side = 'row'").select(F.posexplode("factors").alias("k", "x"))
+        lengths = rows.groupBy((F.col("k") + 1).alias("component")).agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("value"))
+        sinks.write_keyed_text(lengths.orderBy("component"), f"{out}/singular_values", ["component"], ["value"])
     elif name in ("kmeans", "kmeans_from_text"):
         final = _call(name, spark, tables, state, files)
         sinks.write_lines(final.orderBy("cid"), f"{out}/{name}", "(%s,%s)", ["x", "y"])

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import matrix
+from tessera.operators import factors, matrix
 from tessera.plans import inputs
 from tessera.sources.tables import read_table
 from tessera.sources.text import accepted
+from tessera.state import new_state_dir
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +62,10 @@ def matrix_multiply_from_text(spark: SparkSession, tables_dir: str, m_files: inp
 def similar_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten rows of M most similar to each of its rows by cosine."""
     return matrix.similar_rows(spark, matrix.matrix_rows(_entries(spark, tables_dir), "M"))
+
+
+def truncated_svd(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """A vector of ten numbers for every row and column of M, from its ten strongest components."""
+    found, _ = factors.truncated_svd(spark, matrix.matrix_rows(_entries(spark, tables_dir), "M"),
+                                     state_dir or new_state_dir(spark, "truncated_svd"), components=10)
+    return found
