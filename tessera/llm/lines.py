@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import cut_mask, with_spans
+from tessera.llm.spans import cut_mask, row_key, with_spans
 from tessera.llm.storage import save
 from tessera.llm.textbytes import IS_SPACE, RangeHashes, in_large_batches, mixed, text_blocks
 
@@ -154,7 +154,7 @@ def near_lines(spark: SparkSession, docs: DataFrame, least_chars: int) -> DataFr
     wanted = save(spark, sides.groupBy("id").agg(F.collect_list("at").alias("ats")), "line-wanted")
     texts = save(spark, docs.join(wanted.for_join(), "id").select("id", "ats", F.split("text", "\n").alias("all"))
                  .select("id", "all", F.explode("ats").alias("at"))
-                 .select("id", "at", F.get("all", F.col("at").cast("int")).alias("line")), "line-texts")
+                 .select("id", "at", F.get("all", F.col("at").cast("int")).alias("line")).distinct(), "line-texts")
     theirs = texts.for_join().select(F.struct("id", "at").alias("other"), F.col("line").alias("other_line"))
     return (pairs.join(texts.for_join(), ["id", "at"]).join(theirs, "other")
             .filter(F.levenshtein("line", "other_line", 1) == 1).select("id", "at").distinct())
@@ -162,7 +162,7 @@ def near_lines(spark: SparkSession, docs: DataFrame, least_chars: int) -> DataFr
 
 def remove_repeated_lines(spark: SparkSession, documents: DataFrame, *, least_chars: int = 20,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, n_lines, n_removed, kept)``: documents without lines seen before.
+    """``(id_col, version, n_lines, n_removed, kept)``: documents without lines seen before.
 
     Lines are what newlines separate. One goes if the same line comes earlier in the corpus:
     in a document with a smaller id, or higher up in its own. One of at least ``least_chars``
@@ -171,11 +171,13 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, *, least_ch
     they separate paragraphs. ``kept`` joins the remaining lines.
 
     A null text has no lines and stays null; an empty one has one empty line, which stays.
-    Ids are expected to be unique; a row without an id takes no part and is returned whole.
-    Other columns are ignored.
+    ``version`` is the hash of the text as given. Rows that share an id but not their text are
+    documents of their own, in the order of that hash; equal rows are one document, and each
+    comes back as that. A row without an id takes no part and is returned whole. Other columns
+    are ignored.
     """
-    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    named = docs.filter("id is not null and text is not null")
+    docs = documents.select(row_key(id_col, text_col), F.col(text_col).alias("text"))
+    named = docs.filter("id.id is not null and text is not null")
     near = near_lines(spark, named, least_chars)
     lines = lines_of(named)
     counted = lines.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -200,11 +202,11 @@ def remove_repeated_lines(spark: SparkSession, documents: DataFrame, *, least_ch
                 size += len(text or "")
                 if size > 4 << 20 or i + 1 == batch.num_rows:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").slice(done, i + 1 - done),
+                        [*(batch.column(c).slice(done, i + 1 - done) for c in ("id", "version")),
                          *map(pa.array, zip(*rows), (pa.int64(), pa.int64(), pa.string()))],
-                        [id_col, "n_lines", "n_removed", "kept"])
+                        [id_col, "version", "n_lines", "n_removed", "kept"])
                     rows, size, done = [], 0, i + 1
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return with_spans(spark, docs, gone, "line-spans").mapInArrow(
-        cut, f"`{id_col}` {kind}, n_lines bigint, n_removed bigint, kept string")
+    kind = documents.schema[id_col].dataType.simpleString()
+    return with_spans(spark, docs, gone, "line-spans").select("id.*", "text", "starts", "ends").mapInArrow(
+        cut, f"`{id_col}` {kind}, version bigint, n_lines bigint, n_removed bigint, kept string")

@@ -23,6 +23,9 @@ from tessera.llm.storage import save
 #: repeat most of their words, and looking one up is many times faster than encoding it.
 REMEMBERED_WORDS = 600_000
 
+#: Bytes of token ids that one task writes, about.
+TASK_BYTES = 32 << 20
+
 #: Where an ASCII letter or digit meets ASCII punctuation.
 WORD_END = re.compile(rb"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{-~])")
 
@@ -75,6 +78,25 @@ def binary_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << bit for bit in range(rest.bit_length() - 1, -1, -1) if rest >> bit & 1]
 
 
+def by_bucket(pieces: DataFrame) -> DataFrame:
+    """``pieces`` in order of length, with about as many bytes in each partition.
+
+    A long piece has thousands of times the bytes of a short one, so each length gets
+    partitions by its bytes, and neighbouring short lengths share one.
+    """
+    sizes = pieces.groupBy("length").agg(F.sum(4 * F.col("length")).alias("n")).orderBy("length").collect()  # one row a length
+    per_task = max(1, min(TASK_BYTES, sum(s.n for s in sizes) // pieces.sparkSession.sparkContext.defaultParallelism))
+    place, before = F.lit(0.0), 0
+    for size in sizes:
+        # Spread evenly over the bytes from ``before`` on, whatever the ids look like.
+        spread = F.pmod(F.xxhash64("sequence_id"), F.lit(1 << 20)) / (1 << 20)
+        place = F.when(F.col("length") == size.length, before + spread * size.n).otherwise(place)
+        before += size.n
+    parts = max(1, -(-before // per_task))
+    return (pieces.repartitionById(parts, F.least(F.floor(place / per_task), F.lit(parts - 1)).cast("int"))
+            .sortWithinPartitions("length", "sequence_id"))
+
+
 def pack(documents: DataFrame, tokenizer_path: str, *, longest: int = 2048, end_id: int = 1,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: ``(id_col, start, length, tokens, doc_tokens, sequence_id, offset)``.
@@ -110,7 +132,5 @@ def pack(documents: DataFrame, tokenizer_path: str, *, longest: int = 2048, end_
     docs = documents.select(id_col, text_col)
     pieces = docs.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, start bigint, "
                                   "length bigint, tokens binary, doc_tokens bigint")
-    # Saved first, as finding the range of each partition would encode every text once more.
     saved = save(documents.sparkSession, pieces.withColumn("sequence_id", F.monotonically_increasing_id()), "packed-pieces").rows
-    return (saved.repartitionByRange("length", "sequence_id").sortWithinPartitions("length", "sequence_id")
-            .withColumn("offset", F.lit(0).cast("bigint")))
+    return by_bucket(saved).withColumn("offset", F.lit(0).cast("bigint"))

@@ -6,13 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import save
 from tessera.llm.textbytes import merged_ranges
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """``id``: a document's id with the hash of its text, which tells rows that share an id apart."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")).alias("id")
+
+
 def with_spans(spark: SparkSession, documents: DataFrame, spans: DataFrame, name: str,
                keys: list[str] | None = None) -> DataFrame:
     """``documents`` with the merged ``spans`` ``(start, end)`` of each: two equally long lists

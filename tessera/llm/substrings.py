@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import cut_mask, with_spans
+from tessera.llm.spans import cut_mask, row_key, with_spans
 from tessera.llm.storage import save
 from tessera.llm.textbytes import RangeHashes, in_large_batches, minimiser_runs, mixed, text_blocks
 
@@ -156,12 +156,12 @@ def remove_repeated_strings(spark: SparkSession, documents: DataFrame, *, length
     given and never cross documents. ``kept`` holds the other bytes, which may begin or end
     inside a character, and ``n_spans`` counts the unbroken ranges removed.
 
-    Null and empty texts, and those shorter than ``length``, lose nothing. Ids are expected
-    to be unique; a row without an id takes no part and is returned whole. Other columns
-    are ignored.
+    Null and empty texts, and those shorter than ``length``, lose nothing. Every row counts as
+    a document of its own, also where rows share an id or are equal. A row without an id takes
+    no part and is returned whole. Other columns are ignored.
     """
-    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spans = repeated_strings(spark, docs.filter("id is not null"), length)
+    docs = documents.select(row_key(id_col, text_col), F.col(text_col).alias("text"))
+    spans = repeated_strings(spark, docs.filter("id.id is not null"), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,6 +182,6 @@ def remove_repeated_strings(spark: SparkSession, documents: DataFrame, *, length
                         [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
                     rows, size, done = [], 0, i + 1
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return with_spans(spark, docs, spans, "substring-spans").mapInArrow(
+    kind = documents.schema[id_col].dataType.simpleString()
+    return with_spans(spark, docs, spans, "substring-spans").select("id.id", "text", "starts", "ends").mapInArrow(
         cut, f"`{id_col}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -10,6 +10,7 @@ document's.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,10 @@ from tessera.llm.textbytes import in_large_batches
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space (without the four controls that only Python counts as such) too long for the
+#: tokenizer's pattern, which overflows on about a million.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 class SpanEncoder:
     """Byte offsets of a text's tokens, for a byte-level vocabulary that drops nothing."""
@@ -34,8 +39,18 @@ class SpanEncoder:
         for token, rank in ranks.items():
             self._sizes[rank] = len(token)
 
+    def ids(self, text: str) -> list[int]:
+        """The text's tokens; long white space is cut out where the pattern would split."""
+        found, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last one goes with what follows
+            found += self._encoding.encode_ordinary(text[at:run.start()])
+            found += self._encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return found + self._encoding.encode_ordinary(text[at:])
+
     def starts(self, text: str) -> np.ndarray:
-        sizes = self._sizes[np.array(self._encoding.encode_ordinary(text), np.int64)]
+        sizes = self._sizes[np.array(self.ids(text), np.int64)]
         return np.cumsum(sizes) - sizes
 
 
@@ -48,7 +63,7 @@ def section_token_counts(documents: DataFrame, ranks_path: str, *, id_col: str =
 
     ``section`` numbers the lines from 0; ``start`` and ``end`` are their characters, with
     the newline that ends them. Null and empty texts have one empty section without tokens.
-    Repeated rows each come back; other columns are ignored. ``ranks_path`` names a file of
+    Texts may be of any length. Repeated rows each come back; other columns are ignored. ``ranks_path`` names a file of
     base64 tokens and ranks that every executor can read.
     """
 

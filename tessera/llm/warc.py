@@ -16,6 +16,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -32,17 +33,24 @@ from tessera.llm.storage import save
 BLOCK_CAPTURES = 3000
 ARCHIVE_BYTES = 1 << 30
 RECORD_URI = "urn:page:"
+#: Archived bytes that one task reads, about, and the files it keeps open meanwhile.
+TASK_BYTES = 32 << 20
+OPEN_FILES = 64
 
 
 class CaptureIndex(NamedTuple):
-    """The index files in key order, with the first key of each; one per writing task."""
+    """The index files in key order, with the first key of each; one per writing task.
+    ``archived_bytes`` is the size of all records that they list."""
 
     first_keys: list[bytes]
     files: list[str]
+    archived_bytes: int
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
+    """The file system of a path or URI, and the path in it. Spark's names for stores that
+    pyarrow knows by another are translated."""
+    uri = re.sub("^s3[an]://", "s3://", re.sub("^dbfs:/+", "/dbfs/", uri))
     return fs.FileSystem.from_uri("file://" + uri[5:] if uri.startswith("file:/") and uri[6:7] != "/" else uri)
 
 
@@ -135,7 +143,7 @@ def write_index(captures: DataFrame, folder: str) -> CaptureIndex:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
-        name, out, at, directory, held = uuid.uuid4().hex, None, 0, [], []
+        name, out, at, archived, directory, held = uuid.uuid4().hex, None, 0, 0, [], []
 
         def flush(at: int) -> int:
             member = gzip.compress("\n".join(json.dumps(x) for x in held).encode())
@@ -150,6 +158,7 @@ def write_index(captures: DataFrame, folder: str) -> CaptureIndex:
                     store.create_dir(path, recursive=True)
                     out = store.open_output_stream(f"{path}/{name}.cdx.gz", compression=None)
                 held.append(row)
+                archived += row[3]
                 at = flush(at) if len(held) == BLOCK_CAPTURES else at
         if out is not None:
             if held:
@@ -157,23 +166,27 @@ def write_index(captures: DataFrame, folder: str) -> CaptureIndex:
             out.close()
             with store.open_output_stream(f"{path}/{name}.idx") as f:
                 f.write(json.dumps(directory).encode())
-            yield pa.RecordBatch.from_arrays([pa.array([directory[0][0]]), pa.array([name])], ["first_key", "file"])
+            yield pa.RecordBatch.from_arrays([pa.array([directory[0][0]]), pa.array([name]), pa.array([archived])],
+                                             ["first_key", "file", "archived"])
 
     files = (captures.select("key", "file", "offset", "length").repartitionByRange("key").sortWithinPartitions("key")
-             .mapInArrow(run, "first_key string, file string")).collect()  # one row per writing task
+             .mapInArrow(run, "first_key string, file string, archived bigint")).collect()  # one row per writing task
     order = sorted((r.first_key.encode(), r.file) for r in files)
-    return CaptureIndex([k for k, _ in order], [f for _, f in order])
+    return CaptureIndex([k for k, _ in order], [f for _, f in order], sum(r.archived for r in files))
 
 
 class CaptureReader:
-    """Looks up captures in an index; remembers the directory and block it used last."""
+    """Looks up captures in an index; remembers the directory and block it used last, and
+    keeps some archives open, as neighbouring keys lie in many of them."""
 
     def __init__(self, index: CaptureIndex, index_folder: str, archive_folder: str):
         self._index, self._directory_of, self._block_of = index, None, None
         self._index_store, self._index_path = open_store(index_folder)
         self._store, self._path = open_store(archive_folder)
         self._directory: list = []
+        self._firsts: list[bytes] = []
         self._block: list = []
+        self._open: dict[str, pa.NativeFile] = {}
 
     def find(self, key: str) -> list[dict]:
         """The records under ``key``; none if it was never captured."""
@@ -185,10 +198,10 @@ class CaptureReader:
             if self._directory_of != name:
                 with self._index_store.open_input_file(f"{self._index_path}/{name}.idx") as f:
                     self._directory = [(k.encode(), at, n) for k, at, n in json.loads(f.read())]
+                self._firsts = [k for k, _, _ in self._directory]
                 self._directory_of = name
-            firsts = [k for k, _, _ in self._directory]
-            block = max(0, bisect_left(firsts, wanted) - 1)
-            while block < len(firsts) and firsts[block] <= wanted:
+            block = max(0, bisect_left(self._firsts, wanted) - 1)
+            while block < len(self._firsts) and self._firsts[block] <= wanted:
                 found += self._in_block(name, block, wanted)
                 block += 1
             shard += 1
@@ -197,17 +210,24 @@ class CaptureReader:
     def _in_block(self, name: str, block: int, wanted: bytes) -> Iterator[dict]:
         if self._block_of != (name, block):
             _, at, n = self._directory[block]
-            lines = gzip.decompress(self._range(self._index_store, f"{self._index_path}/{name}.cdx.gz", at, n)).split(b"\n")
+            with self._index_store.open_input_file(f"{self._index_path}/{name}.cdx.gz") as f:
+                lines = gzip.decompress(f.read_at(n, at)).split(b"\n")
             self._block = [(k.encode(), *rest) for k, *rest in map(json.loads, lines)]
             self._keys = [x[0] for x in self._block]
             self._block_of = (name, block)
         for _, file, at, n in self._block[bisect_left(self._keys, wanted):bisect_right(self._keys, wanted)]:
-            yield parse_record(gzip.decompress(self._range(self._store, f"{self._path}/{file}", at, n)))
+            yield parse_record(gzip.decompress(self._archive(file).read_at(n, at)))
 
-    @staticmethod
-    def _range(store: fs.FileSystem, path: str, at: int, n: int) -> bytes:
-        with store.open_input_file(path) as f:
-            return f.read_at(n, at)
+    def _archive(self, file: str) -> pa.NativeFile:
+        if file not in self._open:
+            if len(self._open) == OPEN_FILES:
+                self._open.pop(next(iter(self._open))).close()
+            self._open[file] = self._store.open_input_file(f"{self._path}/{file}")
+        return self._open[file]
+
+    def close(self) -> None:
+        for file in self._open.values():
+            file.close()
 
 
 def read_captures(keys: DataFrame, index: CaptureIndex, index_folder: str, archive_folder: str, *,
@@ -215,7 +235,8 @@ def read_captures(keys: DataFrame, index: CaptureIndex, index_folder: str, archi
     """The records of all ``keys`` (one ``key`` column, each looked up once).
 
     Returns ``(page_id, payload_bytes, payload_digest, record_type, refers_to, payload)``.
-    Keys are sorted first, so that a task reads each block of its range once.
+    Keys are sorted first, so that a task reads each block of its range once. There are tasks
+    for the archives' bytes, as the keys themselves are tiny.
     """
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"][:6 if with_payload else 5]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
@@ -231,9 +252,11 @@ def read_captures(keys: DataFrame, index: CaptureIndex, index_folder: str, archi
                 if size > 4 << 20:
                     yield table()
                     rows, size = [], 0
+        reader.close()
         if rows:
             yield table()
 
     columns = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
+    tasks = max(keys.sparkSession.sparkContext.defaultParallelism, -(-index.archived_bytes // TASK_BYTES))
+    return keys.select("key").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInArrow(
         run, columns + ", payload binary" * with_payload)

@@ -7,6 +7,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -175,6 +176,17 @@ def test_rows_with_one_id_lose_only_their_own_repeated_passages(spark):
     assert got == {(1, 50, 0): 1, (2, 50, 50): 1, (2, 50, 0): 2, (3, 50, 50): 1}
 
 
+def test_rows_with_one_id_are_documents_of_their_own(spark):
+    rnd = random.Random(12)
+    long, other = (" ".join(str(rnd.random()) for _ in range(30)) for _ in range(2))
+    rows = [(1, long), (2, long), (2, other), (2, "short"), (3, other + "\nnew"), (4, "twice"), (4, "twice")]
+    got = Counter((r.doc_id, r.n_bytes, r.n_removed) for r in substrings.remove_repeated_strings(spark, frame(spark, rows)).collect())
+    n, m = len(long), len(other)
+    assert got == Counter([(1, n, n), (2, n, n), (2, m, m), (2, 5, 0), (3, m + 4, m), (4, 5, 0), (4, 5, 0)])
+    left = Counter((r.doc_id, r.n_lines, r.kept) for r in lines.remove_repeated_lines(spark, frame(spark, rows)).collect())
+    assert left == Counter([(1, 1, long), (2, 1, ""), (2, 1, other), (2, 1, "short"), (3, 2, "new"), (4, 1, "twice"), (4, 1, "twice")])
+
+
 def one_edit(a, b):
     if len(a) < len(b):
         a, b = b, a
@@ -204,7 +216,7 @@ def test_repeated_lines_match_brute_force(spark):
                 kept.append(line)
             seen.append(line)
         expected[i] = (len(all_lines), len(all_lines) - len(kept), None if t is None else "\n".join(kept))
-    assert by_id(lines.remove_repeated_lines(spark, frame(spark, rows))) == expected
+    assert by_id(lines.remove_repeated_lines(spark, frame(spark, rows)).drop("version")) == expected
 
 
 def test_copied_documents_of_short_lines_go_whole(spark):
@@ -214,6 +226,13 @@ def test_copied_documents_of_short_lines_go_whole(spark):
     assert by_id(corpus_pipeline.drop_repeated_lines(spark, docs, "")) == {i: (t, n) for i, t, n in rows if i in (1, 4, 5)}
 
 
+def test_shortened_documents_keep_repeated_rows_and_clashing_columns(spark):
+    rows = [(1, "first line", 10, "a"), (2, "first line\nsecond", 17, "b"), (2, "first line\nsecond", 17, "b"), (2, "third", 5, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, kept string")
+    got = Counter(tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect())
+    assert got == Counter([rows[0], (2, "second", 6, "b"), (2, "second", 6, "b"), rows[3]])
+
+
 def test_repetition_counts_match_brute_force(spark):
     rows = corpus(8) + [(3000, "menu | home\nmenu | home\n" * 40), (3001, " ".join(f"w{i}" for i in range(80)))]
     expected = {}
@@ -266,6 +285,16 @@ def test_section_tokens_add_up_to_the_whole_text(spark):
         assert [t[a:b] for _, a, b in sorted(spans[i])] == (t.splitlines(keepends=True) or [""])
 
 
+def test_long_white_space_keeps_its_tokens(monkeypatch):
+    encoder = token_counts.SpanEncoder(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
+    assert len(encoder.ids("a" + " " * 1_000_000 + "b")) > 2
+    monkeypatch.setattr(token_counts, "LONG_SPACE", re.compile(token_counts.LONG_SPACE.pattern.replace("10000", "3")))
+    rnd = random.Random(13)
+    for _ in range(3000):
+        text = "".join(rnd.choice(" \n\t\u00a0\x1c  ab1.'s") for _ in range(rnd.randint(0, 30)))
+        assert encoder.ids(text) == encoder._encoding.encode_ordinary(text)
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_CAPTURES", 3)
     pages = [(i, rnd_url, html) for i, (rnd_url, html) in enumerate(
