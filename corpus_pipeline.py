@@ -26,13 +26,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines seen before. One whose every line was seen before goes."""
-    left = lines.remove_repeated_lines(spark, docs).withColumnRenamed("doc_id", "left_id")
-    changed = save(spark, left.filter("n_removed > 0"), "shortened-documents")
-    text = F.when(F.col("left_id").isNull(), F.col("text")).otherwise(F.col("kept"))
-    return (docs.join(changed.for_join(), F.col("doc_id") == F.col("left_id"), "left")
-            .filter(F.col("left_id").isNull() | F.col("kept").rlike(r"\S"))
-            .withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)})
-            .select(docs.columns))
+    left = lines.remove_repeated_lines(spark, docs).filter("n_removed > 0")
+    changed = save(spark, left.select("doc_id", "version", "kept").distinct(), "shortened-documents")
+    # Each side is one column, so no column that the documents bring along can clash.
+    document, shorter = docs.select(F.struct("*").alias("document")), changed.for_join().select(F.struct("*").alias("shorter"))
+    same = (F.col("document.doc_id") == F.col("shorter.doc_id")) & (F.xxhash64("document.text") == F.col("shorter.version"))
+    text = F.when(F.col("shorter").isNull(), F.col("document.text")).otherwise(F.col("shorter.kept"))
+    new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return (document.join(shorter, same, "left")
+            .filter(F.col("shorter").isNull() | F.col("shorter.kept").rlike(r"\S"))
+            .select(*(new.get(name, F.col(f"document.`{name}`")).alias(name) for name in docs.columns)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
