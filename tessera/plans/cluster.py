@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import density
+from tessera.operators import density, neighbours
 from tessera.operators import kmeans as km
 from tessera.operators.cluster_count import compare_cluster_counts
 from tessera.plans import inputs
@@ -103,3 +103,8 @@ def density_clusters(spark: SparkSession, tables_dir: str, state_dir: str | None
     """Clusters of any shape: points with ten others within 0.3005 form their cores, stray points have none."""
     return density.density_clusters(spark, _points(spark, tables_dir), state_dir or new_state_dir(spark, "density"),
                                     radius=0.3005, min_points=10)
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The ten nearest other points of every point, to find outliers, near copies and dense regions."""
+    return neighbours.nearest_neighbours(spark, _points(spark, tables_dir), state_dir or new_state_dir(spark, "neighbours"), k=10)
