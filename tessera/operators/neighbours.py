@@ -25,7 +25,7 @@ from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
 from tessera.state import RoundStore
 
 #: Points in a cell, about; one task searches a cell at a time.
-CELL_POINTS = 50_000
+CELL_POINTS = 10_000
 #: Points in the boxes that a cell is searched by.
 BOX_POINTS = 64
 
@@ -167,9 +167,10 @@ def nearest_neighbours(spark: SparkSession, points: DataFrame, state_dir: str, k
         cell = int(table["cell"][0].as_py())
         reach, own = distance[:, -1], xy[asks]
         others = [()] * len(reach)
-        for i in range(len(reach)):
+        corners = own - reach[:, None], own + reach[:, None]
+        for i in np.flatnonzero(np.any([cells.of(*corner.T) != cell for corner in corners], axis=0)):
             touched = cells.touched(*own[i], reach[i])
-            others[i] = touched[touched != cell] if len(touched) > 1 else ()
+            others[i] = touched[touched != cell]
         return pa.table([pa.array(ids[asks]), pa.array(own[:, 0]), pa.array(own[:, 1]), near_lists(distance, neighbour),
                          pa.array(others, pa.list_(pa.int64()))], ["id", "x", "y", "near", "others"])
 
