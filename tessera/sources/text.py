@@ -82,7 +82,9 @@ def adjacency_valid(line: Column) -> Column:
     """True when ``line`` is a valid adjacency line."""
     body = _adjacency_body(line)
     ids = F.split(body, ",", -1).try_cast("array<bigint>")
-    return body.rlike(r"^[+-]?[0-9]+(,[+-]?[0-9]+)*\z") & F.forall(ids, lambda v: v.isNotNull())
+    # Possessive: a group that may give fields back recurses once per field, and a line of
+    # several thousand neighbours then overflows the stack, which ends the executor.
+    return body.rlike(r"^[+-]?[0-9]++(?:,[+-]?[0-9]++)*+\z") & F.forall(ids, lambda v: v.isNotNull())
 
 
 def edge_valid(line: Column) -> Column:
