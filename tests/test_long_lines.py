@@ -22,6 +22,7 @@ def tables(spark, tmp_path_factory):
     (graph.balanced_partition, 3),
     (text.adjacency_line_rejects, 1),
     (graph.bfs_partition_labels, N + 2),
+    (graph.bfs_partition, 3),
 ])
 def test_a_line_of_many_neighbours(spark, tables, job, n_rows):
     assert job(spark, tables).count() == n_rows
