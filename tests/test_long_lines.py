@@ -26,6 +26,7 @@ def tables(spark, tmp_path_factory):
     (graph.dangling_targets, N - 1),
     (graph.edge_partition, 2),
     (graph.edge_partition_labels, N + 1),
+    (graph.first_seeds, 3),
 ])
 def test_a_line_of_many_neighbours(spark, tables, job, n_rows):
     assert job(spark, tables).count() == n_rows
