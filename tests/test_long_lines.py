@@ -28,6 +28,7 @@ def tables(spark, tmp_path_factory):
     (graph.edge_partition_labels, N + 1),
     (graph.first_seeds, 3),
     (graph.first_seeds_per_file, 3),
+    (graph.isolated_vertices, 1),
 ])
 def test_a_line_of_many_neighbours(spark, tables, job, n_rows):
     assert job(spark, tables).count() == n_rows
