@@ -30,6 +30,7 @@ def tables(spark, tmp_path_factory):
     (graph.first_seeds_per_file, 3),
     (graph.isolated_vertices, 1),
     (graph.link_recommendations, 10),
+    (graph.max_label_partition, 3),
 ])
 def test_a_line_of_many_neighbours(spark, tables, job, n_rows):
     assert job(spark, tables).count() == n_rows
