@@ -34,6 +34,7 @@ def tables(spark, tmp_path_factory):
     (graph.max_label_partition_labels, 3),
     (graph.merged_adjacency, 3),
     (text.parse_adjacency_lines, 3),
+    (graph.partition_edge_cut, 2),
 ])
 def test_a_line_of_many_neighbours(spark, tables, job, n_rows):
     assert job(spark, tables).count() == n_rows
