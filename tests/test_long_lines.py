@@ -37,6 +37,7 @@ def tables(spark, tmp_path_factory):
     (graph.partition_edge_cut, 2),
     (graph.seeded_hop_distance, N + 2),
     (jobs.streaming_adjacency_ingest, 3),
+    (text.text_line_quality_report, 1),
 ])
 def test_a_line_of_many_neighbours(spark, tables, job, n_rows):
     assert job(spark, tables).count() == n_rows
