@@ -38,6 +38,7 @@ def tables(spark, tmp_path_factory):
     (graph.seeded_hop_distance, N + 2),
     (jobs.streaming_adjacency_ingest, 3),
     (text.text_line_quality_report, 1),
+    (graph.two_hop_path_counts, N + 1),
 ])
 def test_a_line_of_many_neighbours(spark, tables, job, n_rows):
     assert job(spark, tables).count() == n_rows
