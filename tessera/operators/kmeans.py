@@ -148,8 +148,8 @@ def centroid_distances(points: DataFrame, centroids: DataFrame, id_col: str = "p
     item = pa.struct([("distance", pa.float64()), ("x", pa.float64()), ("y", pa.float64())])
 
     def distance_lists(batches):
-        rows = max(1, LIST_ITEMS // k)
-        for b in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
+        most = max(1, LIST_ITEMS // k)
+        for b in (batch.slice(start, most) for batch in batches for start in range(0, batch.num_rows, most)):
             n = b.num_rows
             px = b.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
             py = b.column(2).to_numpy(zero_copy_only=False).astype(np.float64)

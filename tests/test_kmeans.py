@@ -131,3 +131,9 @@ def test_nearest_of_more_centroids_than_a_short_integer_counts(spark, monkeypatc
     got = km.nearest_centroid(points, centroids).join(points, "point_id") \
         .selectExpr("count(*) n", "count_if(cid = round(x) + 300 * round(y)) good").first()
     assert tuple(got) == (3000, 3000)
+
+
+def test_distance_lists_of_more_points_than_one_batch_holds(spark):
+    p = spark.range(25_000).coalesce(1).selectExpr("id AS point_id", "double(id) AS x", "0D AS y")
+    lists = km.centroid_distances(p, cents(spark, [(0, 0), (3, 0)]))
+    assert lists.filter("size(centroids) = 2 AND centroids[0].distance = least(x, abs(x - 3))").count() == 25_000
