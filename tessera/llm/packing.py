@@ -8,12 +8,14 @@ length form a bucket from which equal-sized batches are drawn.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,36 @@ REMEMBERED_WORDS = 600_000
 #: Bytes of token ids that one task writes, about.
 TASK_BYTES = 32 << 20
 
+#: Bytes of text that are encoded at once, about.
+ENCODED_BYTES = 4 << 20
+
 #: Where an ASCII letter or digit meets ASCII punctuation.
-WORD_END = re.compile(rb"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{-~])")
+WORD_END = r"([A-Za-z0-9])([!-/:-@\[-`{-~])"
+
+#: Words that no normal form changes and no pattern splits.
+LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def letters_tokenizer(tokenizer):
+    """The tokenizer without its patterns, which cost more than the rest, for words of Latin letters.
+
+    Where its steps are not a pattern that keeps letters together and a mapping of bytes,
+    it is the tokenizer itself.
+    """
+    spec = json.loads(tokenizer.to_str())
+    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    forms = (spec["normalizer"] or {}).get("normalizers", [])
+    if [s["type"] for s in steps] != ["Split", "ByteLevel"] or "[\\p{L}]+" not in steps[0]["pattern"].get("Regex", "") \
+            or not {f["type"] for f in forms} <= {"NFC", "Replace", "Lowercase"} \
+            or any(f["pattern"] != {"Regex": "\\s+"} for f in forms if f["type"] == "Replace"):
+        return tokenizer
+    spec["pre_tokenizer"] = steps[1]
+    spec["normalizer"] = {"type": "Sequence", "normalizers": [f for f in forms if f["type"] == "Lowercase"]}
+    return type(tokenizer).from_str(json.dumps(spec))
 
 
 class WordEncoder:
-    """Token ids, as little-endian 32-bit bytes, from a word tokenizer.
+    """Token ids of many texts at once from a word tokenizer.
 
     Works for tokenizers that drop white space, and split there and between letters and
     punctuation before anything else: a text's ids are then those of its parts in order,
@@ -44,22 +70,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, text: bytes) -> bytes:
+        self._letters = letters_tokenizer(self._tokenizer)
+        self._known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if LATIN_LETTERS.fullmatch(w)]
+        others = [w for w in words if not LATIN_LETTERS.fullmatch(w)]
+        for tokenizer, some in ((self._letters, plain), (self._tokenizer, others)):
+            for at in range(0, len(some), 10_000):
+                part = some[at:at + 10_000]
+                encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` (none null) in a row, and how many each text has."""
         # Special tokens are found before anything is split and may hold punctuation.
-        words = (text if b"<|" in text else WORD_END.sub(b" ", text)).split()
+        parted = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.replace_substring_regex(texts, WORD_END, r"\1 \2"))
+        words = pc.ascii_split_whitespace(parted)
+        coded = words.flatten().dictionary_encode()
+        distinct, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         known = self._known
-        new = list({w for w in words if w not in known})
+        new = [w for w in distinct if w not in known]
         if new:
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
-                new = list(set(words))
-            for at in range(0, len(new), 10_000):
-                part = new[at:at + 10_000]
-                encoded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
-        return b"".join([known[w] for w in words])
+                new = distinct
+            self._learn(new)
+        found = [known[w] for w in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = (np.cumsum(sizes) - sizes)[place]
+        n = sizes[place]
+        ends = np.cumsum(n)
+        ids = np.frombuffer(b"".join(found), "<u4")[np.arange(n.sum()) + np.repeat(starts - (ends - n), n)]
+        before = np.r_[0, ends][words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return ids, np.diff(before)
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -113,21 +157,24 @@ def pack(documents: DataFrame, tokenizer_path: str, *, longest: int = 2048, end_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
         names = [id_col, "start", "length", "tokens", "doc_tokens"]
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
         for batch in batches:
-            rows, size = [], 0
-            for at, text in enumerate(batch.column(1)):
-                ids = encode((text.as_py() or "").encode()) + end
-                start = 0
-                for length in binary_lengths(len(ids) // 4, longest):
-                    rows.append((at, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4))
-                    start += length
-                size += len(ids)
-                if size > 4 << 20 or at + 1 == batch.num_rows:
+            texts = pc.fill_null(batch.column(1), "")
+            group = np.cumsum(pc.binary_length(texts).to_numpy()) // ENCODED_BYTES
+            bounds = np.r_[0, np.flatnonzero(np.diff(group)) + 1, batch.num_rows].tolist()
+            for first, last in zip(bounds, bounds[1:]):
+                ids, sizes = encode(texts.slice(first, last - first))
+                ids, done, rows = ids.tobytes(), 0, []
+                for at, size in enumerate(sizes.tolist(), first):
+                    doc, start = ids[4 * done:4 * (done + size)] + end, 0
+                    for length in binary_lengths(size + 1, longest):
+                        rows.append((at, start, length, doc[4 * start:4 * (start + length)], size + 1))
+                        start += length
+                    done += size
+                if rows:
                     places, *columns = zip(*rows)
-                    kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(places)), *map(pa.array, columns, kinds)], names)
-                    rows, size = [], 0
 
     docs = documents.select(id_col, text_col)
     pieces = docs.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, start bigint, "

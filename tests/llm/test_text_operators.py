@@ -5,12 +5,14 @@ All texts, labels and pages here are invented for the tests, odd characters incl
 
 import base64
 import hashlib
+import json
 import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -341,3 +343,14 @@ def test_empty_tables_give_empty_results(spark):
         packing.pack(none, f"{folder}/word_bpe_49k.json"), quality_classifier.score(none, model),
         token_counts.section_token_counts(none, f"{folder}/byte_bpe_50k.tiktoken")]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_packing_encodes_plain_words_without_patterns():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    encode = packing.encoder(path)
+    whole, letters = encode._tokenizer, encode._letters
+    assert json.loads(letters.to_str())["pre_tokenizer"]["type"] == "ByteLevel"
+    texts = ["", " a  b ", "x.y,,z <|endoftext|> a|b", "DON'T İstanbul é É ß×  b　c", "x1y2.3\x85q", "word " * 999]
+    ids, sizes = encode(pa.array(texts))
+    expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sizes.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
