@@ -31,6 +31,8 @@ from tessera.llm.textbytes import RangeHashes, mixed
 LETTER_GROUPS = ("e", "tj", "ax", "oq", "iz", "nk", "sv", "hb", "ry", "dlw", "cug", "mfp")
 #: Words that a bucket of the trie should hold at most. Deeper levels part larger ones.
 BUCKET_WORDS = 100_000
+#: Words of a bucket that search it at once, some 500 bytes each.
+SEARCHING_WORDS = 1 << 16
 #: Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 1 << 18
 
@@ -110,7 +112,20 @@ class Letters:
 
 
 def near_pairs(words: pa.Array, home: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``(word, near)`` index pairs: every word with each ``home`` word that is one edit away."""
+    """``(word, near)`` index pairs: every word with each ``home`` word that is one edit away.
+
+    A bucket has several times as many visitors as words of its own, so words search in
+    turns, and only those of one turn are kept as letters beside the ``home`` words.
+    """
+    for start in range(0, len(words), SEARCHING_WORDS):
+        turn = np.arange(start, min(start + SEARCHING_WORDS, len(words)))
+        for a, b in pairs_with_first(words.take(pa.array(np.concatenate([home, turn]))), len(home)):
+            yield turn[a - len(home)], home[b]
+
+
+def pairs_with_first(words: pa.Array, n_home: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(word, near)`` index pairs: every later word with each of the first ``n_home`` that is one edit away."""
+    home = np.arange(n_home)
     letters = Letters(words)
     counts = letters.group_counts()
     width = int(counts.max(initial=0)) + 2  # No child has the last number, so -1 finds none.
@@ -129,9 +144,11 @@ def near_pairs(words: pa.Array, home: np.ndarray) -> Iterator[tuple[np.ndarray,
             order = np.argsort(keys)
             index[short, side] = keys[order], home[order]
 
-    def search(level: int, word: np.ndarray, node: np.ndarray, surplus: int, deficit: int):
-        if len(word) == 0:
-            return
+    # A stack, as a function that calls itself would keep all these arrays alive after its end.
+    seeking = np.arange(n_home, len(words))
+    open_branches = [(0, seeking, np.zeros(len(seeking), np.int64), 0, 0)] if n_home else []
+    while open_branches:
+        level, word, node, surplus, deficit = open_branches.pop()
         if level == len(levels):
             # A surplus alone makes the leaf's words one letter longer, a deficit alone one shorter.
             mine, theirs = int(surplus > deficit), int(deficit > surplus)
@@ -145,17 +162,15 @@ def near_pairs(words: pa.Array, home: np.ndarray) -> Iterator[tuple[np.ndarray,
                     a, b = a[new], b[new]
                 good = letters.one_edit(a, b)
                 yield a[good], b[good]
-            return
+            continue
         for step in (0, 1, -1):
             if (step == 1 and surplus) or (step == -1 and deficit):
                 continue
             child = node * width + counts[word, level] + step
             at = np.minimum(np.searchsorted(levels[level], child), len(levels[level]) - 1)
             hit = levels[level][at] == child
-            yield from search(level + 1, word[hit], at[hit], surplus + (step == 1), deficit + (step == -1))
-
-    if len(home):
-        yield from search(0, np.arange(len(words)), np.zeros(len(words), np.int64), 0, 0)
+            if hit.any():
+                open_branches.append((level + 1, word[hit], at[hit], surplus + (step == 1), deficit + (step == -1)))
 
 
 def first_counts(levels: int) -> list[Column]:

@@ -1,9 +1,13 @@
 """Spelling variants against a brute-force search, on made-up words."""
 
+import gc
 import random
 import re
+import weakref
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import spelling
@@ -62,3 +66,25 @@ def test_no_documents_give_no_words(spark):
     assert spelling_groups(spark, spark.createDataFrame([], "text string")).count() == 0
     with pytest.raises(ValueError):
         spelling_groups(spark, spark.createDataFrame([], "text string"), ratio=1)
+
+
+def test_a_bucket_is_searched_in_turns_that_leave_nothing_behind(monkeypatch):
+    kept = []
+
+    class Watched(spelling.Letters):
+        def __init__(self, words):
+            super().__init__(words)
+            kept.append(weakref.ref(self))
+            assert len(words) <= 3 + 4 and sum(ref() is not None for ref in kept) <= 2
+
+    monkeypatch.setattr(spelling, "Letters", Watched)
+    monkeypatch.setattr(spelling, "SEARCHING_WORDS", 4, raising=False)
+    words = ["colour", "color", "colours", "honour", "honor", "honours", "colon", "hour", "cool", "colors"]
+    gc.disable()
+    try:
+        found = {(words[a], words[b]) for some in spelling.near_pairs(pa.array(words), np.arange(3)) for a, b in zip(*some)}
+        assert len(kept) == 3 and not any(ref() for ref in kept)
+    finally:
+        gc.enable()
+    assert found == {("color", "colour"), ("colour", "color"), ("colours", "colour"), ("colour", "colours"),
+                     ("colon", "color"), ("colors", "color"), ("colors", "colours")}
