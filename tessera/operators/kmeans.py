@@ -32,6 +32,8 @@ from tessera.state import RoundStore
 CENTROIDS_AT_ONCE = 1 << 20
 # Centroids per numpy block, bounding a task's memory at batch rows x block doubles.
 CENTROID_BLOCK = 256
+# Points compared at once, so that their distances stay in the processor's cache.
+POINT_BLOCK = 256
 #: Elements of distance lists that a task holds at once.
 LIST_ITEMS = 1 << 20
 
@@ -78,6 +80,11 @@ def assign(points: DataFrame, cents: list[tuple[int, float, float]], id_col: str
         if cx.shape[0] > 4 * block:
             tree = trees.get(id(cx)) or trees.setdefault(id(cx), CentroidTree(cx, cy))
             return tree.nearest(px, py)
+        some = [nearest_of_few(px[lo:lo + POINT_BLOCK], py[lo:lo + POINT_BLOCK], cx, cy)
+                for lo in range(0, max(1, px.shape[0]), POINT_BLOCK)]
+        return tuple(map(np.concatenate, zip(*some)))
+
+    def nearest_of_few(px, py, cx, cy):
         d = np.full(px.shape[0], np.inf)
         i = np.zeros(px.shape[0], dtype=np.int64)
         rows = np.arange(px.shape[0])
