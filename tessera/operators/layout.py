@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Stored (compressed) bytes per partition of a table a loop keeps; in memory a
 # partition is a few times larger.
-BYTES_PER_PARTITION = 64 * 1024 * 1024
+BYTES_PER_PARTITION = 8 * 1024 * 1024
 
 
 def partitions_for(stored_bytes: int) -> int:
@@ -25,8 +25,9 @@ def keyed_cache(spark: SparkSession, df: DataFrame, key: str | list[str], partit
     ``[key, "salt"]`` for a table salted by :mod:`tessera.operators.skew`, so that a hot
     key's rows spread over several partitions. ``partitions`` comes from the table's
     size (:func:`partitions_for`), so partitions stay a bounded size at any scale. Lost
-    blocks are rebuilt from the table's lineage, which starts at a saved snapshot.
+    blocks are rebuilt from the table's lineage, which starts at a saved snapshot. Partitions are
+    sorted by ``key`` before they are kept, so the joins need not sort them in every round.
     Callers unpersist it when the loop ends.
     """
     keys = [key] if isinstance(key, str) else key
-    return df.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)

@@ -83,3 +83,12 @@ def test_bfs_with_salted_hub_matches_plain_search(spark, scratch, monkeypatch):
             if v not in best or (dd, seed) < best[v]:
                 best[v] = (dd, seed)
     assert got == {v: (s_, dd) for v, (dd, s_) in best.items()}
+
+
+def test_kept_table_is_sorted_by_its_key(spark):
+    from tessera.operators.layout import keyed_cache
+
+    kept = keyed_cache(spark, spark.range(0, 5000, 1, 4).selectExpr("id * 7919 % 5000 AS k"), "k", 3)
+    parts = kept.rdd.map(lambda r: r.k).glom().collect()
+    kept.unpersist()
+    assert len(parts) == 3 and all(p == sorted(p) for p in parts)
