@@ -13,6 +13,9 @@ from tessera.operators.layout import keyed_cache, partitions_for
 from tessera.operators.skew import copy_per_salt, hot_keys, join_splits, salt_rows, split_join
 from tessera.state import RoundStore
 
+#: Core numbers look only at what changed once the fallen vertices hold less than one in so many links.
+FEW_LINKS = 4
+
 
 def _whole(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -68,6 +71,16 @@ def triangle_counts(spark: SparkSession, edges: DataFrame, state_dir: str) -> Da
         F.when(links < 2, F.lit(0.0)).otherwise(2.0 * n / (links.cast("double") * (links - 1))).alias("clustering"))
 
 
+def _kept_links(spark: SparkSession, store: RoundStore, name: str, round_no: int, key: str = "src") -> tuple[DataFrame, DataFrame]:
+    """The saved table of links, kept by ``key`` for the joins of a loop, and the hot keys it is salted for."""
+    saved, parts = store.load(name, round_no), partitions_for(store.size(name, round_no))
+    if not store.done(f"{name}-hubs", round_no):
+        store.save(f"{name}-hubs", round_no, hot_keys(spark, saved, key, partitions=parts))
+    hubs = store.load(f"{name}-hubs", round_no)
+    other = "dst" if key == "src" else "src"
+    return keyed_cache(spark, salt_rows(saved, key, hubs, [other]), [key, "salt"], parts), hubs
+
+
 def core_numbers(spark: SparkSession, edges: DataFrame, state_dir: str) -> DataFrame:
     """``(id, core)``: the largest k for which a vertex is in the k-core, direction ignored.
 
@@ -75,37 +88,45 @@ def core_numbers(spark: SparkSession, edges: DataFrame, state_dir: str) -> DataF
     which h neighbours hold h or more; values only fall, and where none does they are the
     core numbers. A long chain takes a round per few of its vertices. Different values are
     at most ``sqrt(2 * links)``, which bounds what is ranked per vertex.
+
+    Once the vertices that fell hold few of the links, only those neighbours are worked out
+    again whose own value such a fall has passed; nothing changed for the others.
     """
     store = RoundStore(spark, state_dir)
     _save_links(store, edges)
-    saved, vertices = store.load("links", 0), store.load("vertices", 0)
-    parts = partitions_for(store.size("links", 0))
-    if not store.done("hubs", 0):
-        store.save("hubs", 0, hot_keys(spark, saved, "src", partitions=parts))
-    hubs = store.load("hubs", 0)
+    vertices = store.load("vertices", 0)
+    links, hubs = _kept_links(spark, store, "links", 0)
     if not store.done("cores", 0):
-        store.save("cores", 0, vertices.filter("n_links > 0").select("id", F.col("n_links").alias("core")))
-    links = keyed_cache(spark, salt_rows(saved, "src", hubs, ["dst"]), ["src", "salt"], parts)
+        store.save("cores", 0, vertices.filter("n_links > 0")
+                   .select("id", "n_links", F.col("n_links").alias("core"), F.col("n_links").alias("before")))
+    n_links = store.load("links", 0).count()
     r = 0
-    while store.read_note(f"total-{r + 1:05d}"):
+    while store.read_note(f"fell-{r + 1:05d}"):
         r += 1
-    # Values only fall, so an equal total means that none changed.
-    before, total = None, store.read_note(f"total-{r:05d}")
-    if r > 1:
-        before = store.read_note(f"total-{r - 1:05d}")
+    fell = int(store.read_note(f"fell-{r:05d}") or n_links)
     from_largest = Window.partitionBy("id").orderBy(F.desc("core"))
-    while total is None or total != before:
-        sent = copy_per_salt(store.load("cores", r).withColumnRenamed("id", "src"), "src", hubs) \
-            .join(links, ["src", "salt"]).groupBy(F.col("dst").alias("id"), "core").agg(F.count(F.lit(1)).alias("n"))
-        held = sent.select("id", F.least("core", F.sum("n").over(from_largest)).alias("h"))
-        seen = store.save_observed("cores", r + 1, held.groupBy("id").agg(F.max("h").alias("core")),
-                                   total=F.coalesce(F.sum("core"), F.lit(0)))
-        before, total = total, str(seen["total"])
+    while fell:
+        state = store.load("cores", r)
+        if fell > n_links / FEW_LINKS:
+            heard = copy_per_salt(state.select(F.col("id").alias("src"), "core"), "src", hubs) \
+                .join(links, ["src", "salt"]).select(F.col("dst").alias("id"), "core")
+        else:
+            falls = state.filter("core < before").select(F.col("id").alias("src"), F.col("core").alias("now"), "before")
+            passed = copy_per_salt(falls, "src", hubs).join(links, ["src", "salt"]).select(F.col("dst").alias("id"), "now", "before") \
+                .join(state.select("id", "core"), "id").filter("now < core AND core <= before")
+            heard = copy_per_salt(passed.select(F.col("id").alias("src")).distinct(), "src", hubs).join(links, ["src", "salt"]) \
+                .join(state.select(F.col("id").alias("dst"), "core"), "dst").select(F.col("src").alias("id"), "core")
+        held = heard.groupBy("id", "core").agg(F.count(F.lit(1)).alias("n")) \
+            .select("id", F.least("core", F.sum("n").over(from_largest)).alias("h")).groupBy("id").agg(F.max("h").alias("h"))
+        seen = store.save_observed("cores", r + 1, state.join(held, "id", "left").select(
+            "id", "n_links", F.coalesce("h", "core").alias("core"), F.col("core").alias("before")),
+            fell=F.coalesce(F.sum(F.when(F.col("core") < F.col("before"), F.col("n_links"))), F.lit(0)))
+        fell = seen["fell"]
         r += 1
-        store.write_note(f"total-{r:05d}", total)
+        store.write_note(f"fell-{r:05d}", str(fell))
     links.unpersist()
     alone = vertices.filter("n_links = 0").select("id", F.lit(0).cast("bigint").alias("core"))
-    return store.load("cores", r).unionByName(alone)
+    return store.load("cores", r).select("id", "core").unionByName(alone)
 
 
 def _smallest_reaching(store: RoundStore, name: str, edges: DataFrame, start: DataFrame) -> DataFrame:
