@@ -129,11 +129,13 @@ def core_numbers(spark: SparkSession, edges: DataFrame, state_dir: str) -> DataF
     return store.load("cores", r).select("id", "core").unionByName(alone)
 
 
-def _smallest_reaching(store: RoundStore, name: str, edges: DataFrame, start: DataFrame) -> DataFrame:
+def _smallest_reaching(store: RoundStore, name: str, links: DataFrame, hubs: DataFrame, start: DataFrame,
+                       source: str = "src", target: str = "dst") -> DataFrame:
     """``(id, label)``: the smallest label among the vertices from which each one can be
     reached, itself included; null where none has a label.
 
-    Only labels that changed in the last round travel on.
+    ``links`` are kept by ``source`` (see :func:`_kept_links`). Only labels that changed in the
+    last round travel on.
     """
     if not store.done(name, 0):
         store.save(name, 0, start.withColumn("moved", F.col("label").isNotNull()))
@@ -142,8 +144,8 @@ def _smallest_reaching(store: RoundStore, name: str, edges: DataFrame, start: Da
         r += 1
     while store.read_note(f"{name}-{r:05d}") != "0":
         state = store.load(name, r)
-        sent = state.filter("moved").select(F.col("id").alias("src"), "label").join(edges, "src") \
-            .select(F.col("dst").alias("id"), "label", F.lit(None).cast("bigint").alias("own"))
+        sent = copy_per_salt(state.filter("moved").select(F.col("id").alias(source), "label"), source, hubs) \
+            .join(links, [source, "salt"]).select(F.col(target).alias("id"), "label", F.lit(None).cast("bigint").alias("own"))
         found = state.select("id", "label", F.col("label").alias("own")).unionByName(sent) \
             .groupBy("id").agg(F.min("label").alias("label"), F.min("own").alias("own"))
         seen = store.save_observed(name, r + 1, found.select("id", "label", (~F.col("label").eqNullSafe(F.col("own")))
@@ -159,29 +161,33 @@ def strongly_connected_components(spark: SparkSession, edges: DataFrame, state_d
     Each pass colours every vertex with the smallest id that reaches it. Those that reach
     that id back over their own colour are its component. Edges of found vertices, edges
     between colours and edges into dead ends lie on no further cycle and go, and the next
-    pass works on the rest.
+    pass works on the rest. The edges of a pass are kept where its rounds need them, so that
+    only labels are shuffled.
     """
     store = RoundStore(spark, state_dir)
     if not store.done("edges", 0):
         store.save("edges", 0, _whole(edges).filter("src <> dst").distinct())
     k = 0
-    while not (left := store.load("edges", k)).isEmpty():
+    while not store.load("edges", k).isEmpty():
         if not store.done("edges", k + 1):
-            colours = _smallest_reaching(store, f"forward-{k}", left,
-                                         _ends(left).distinct().withColumn("label", F.col("id")))
+            links, hubs = _kept_links(spark, store, "edges", k)
+            colours = _smallest_reaching(store, f"forward-{k}", links, hubs, _ends(store.load("edges", k)).distinct()
+                                         .withColumn("label", F.col("id")))
             if not store.done("within", k):
-                colour = F.col("label")
-                store.save("within", k, left
-                           .join(colours.select(F.col("id").alias("src"), colour.alias("src_label")), "src")
-                           .join(colours.select(F.col("id").alias("dst"), colour.alias("dst_label")), "dst")
+                from_colour = colours.select(F.col("id").alias("src"), F.col("label").alias("src_label"))
+                store.save("within", k, copy_per_salt(from_colour, "src", hubs).join(links, ["src", "salt"])
+                           .join(colours.select(F.col("id").alias("dst"), F.col("label").alias("dst_label")), "dst")
                            .filter("src_label = dst_label").select("src", "dst"))
-            within = store.load("within", k)
-            back = _smallest_reaching(store, f"backward-{k}",
-                                      within.select(F.col("dst").alias("src"), F.col("src").alias("dst")),
-                                      colours.select("id", F.when(F.col("id") == F.col("label"), F.col("id")).alias("label")))
-            found = store.save("found", k, back.filter("label IS NOT NULL").withColumnRenamed("label", "component"))
-            open_edges = within.join(found.select(F.col("id").alias("src")), "src", "left_anti") \
-                .join(found.select(F.col("id").alias("dst")), "dst", "left_anti")
+            links.unpersist()
+            links, hubs = _kept_links(spark, store, "within", k, "dst")
+            back = _smallest_reaching(store, f"backward-{k}", links, hubs, colours.select(
+                "id", F.when(F.col("id") == F.col("label"), F.col("id")).alias("label")), "dst", "src")
+            store.save("found", k, back.filter("label IS NOT NULL").withColumnRenamed("label", "component"))
+            rest = back.filter("label IS NULL").select("id")
+            open_edges = store.save("open", k, copy_per_salt(rest.withColumnRenamed("id", "dst"), "dst", hubs)
+                                    .join(links, ["dst", "salt"]).join(rest.withColumnRenamed("id", "src"), "src", "left_semi")
+                                    .select("src", "dst"))
+            links.unpersist()
             entered = open_edges.select(F.col("dst").alias("src")).distinct()
             exited = open_edges.select(F.col("src").alias("dst")).distinct()
             store.save("edges", k + 1, open_edges.join(entered, "src", "left_semi").join(exited, "dst", "left_semi"))
