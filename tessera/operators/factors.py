@@ -1,9 +1,13 @@
-"""The strongest components of a sparse matrix, by randomised block power iteration.
+"""The strongest components of a sparse matrix, by a randomised subspace search.
 
-A few random columns are multiplied by the matrix and its transpose in turn, which draws them
-towards the strongest components. Rows and columns of the matrix stay spread over the
-cluster; only products of the narrow blocks with themselves, tables of a few hundred
-numbers, reach the driver, where they make the columns of a block orthonormal again.
+The search starts from a few random columns. In every round it takes the best components that
+the columns found so far can express, multiplies only the wanted ones by the matrix and its
+transpose, and adds what is new in them. Keeping the earlier columns takes far fewer rounds
+than multiplying alone, and multiplying is what moves most data.
+
+Rows and columns of the matrix stay spread over the cluster; only products of the narrow blocks
+with themselves, tables of about a thousand numbers, reach the driver, where they tell how
+to make the columns of a block orthonormal again.
 """
 
 from __future__ import annotations
@@ -19,10 +23,12 @@ from tessera.operators.layout import keyed_cache, partitions_for
 from tessera.operators.skew import copy_per_salt, hot_keys, salt_rows
 from tessera.state import RoundStore
 
-#: Columns of the block beyond those asked for, which speed up the iteration.
+#: Columns kept from round to round beyond those asked for, which speed up the search.
 EXTRA = 10
 #: Singular values smaller than the largest by this factor count as zero.
 ZERO = 1e-7
+#: A multiplied column has something new if at least this share of its length lies outside the columns kept.
+NEW = 1e-5
 
 
 def _names(width: int) -> list[str]:
@@ -62,6 +68,22 @@ def _inner(block: DataFrame, width: int) -> np.ndarray:
     return out.reshape(width, width)
 
 
+def _beside(left: DataFrame, width: int, right: DataFrame, more: int) -> DataFrame:
+    """One block with the columns of two that have the same ids."""
+    return left.join(right.toDF("id", *_names(width + more)[width:]), "id")
+
+
+def _new_directions(inner: np.ndarray, width: int) -> np.ndarray:
+    """Turns a block into orthonormal columns for what its columns from ``width`` on add to those before.
+
+    ``inner`` are the products of all pairs of the block's columns.
+    """
+    inside = np.linalg.solve(inner[:width, :width], inner[:width, width:])
+    rest, turn = np.linalg.eigh(inner[width:, width:] - inner[width:, :width] @ inside)
+    kept = rest > NEW**2
+    return np.vstack([-inside, np.eye(len(rest))]) @ (turn[:, kept] / np.sqrt(rest[kept]))
+
+
 def truncated_svd(spark: SparkSession, entries: DataFrame, state_dir: str, components: int = 10,
                   accuracy: float = 1e-4, seed: int = 7) -> tuple[DataFrame, list[float]]:
     """``((side, index, factors), singular_values)`` of the matrix ``(i, j, v)``.
@@ -90,23 +112,31 @@ def truncated_svd(spark: SparkSession, entries: DataFrame, state_dir: str, compo
     # Random numbers that follow from the column's index, so a repeated task draws them again.
     start = [(F.xxhash64(F.lit(seed), F.lit(k), "j") / 2.0**63).alias(f"c{k}") for k in range(width)]
     block, before, r = cells.select("j").distinct().select(F.col("j").alias("id"), *start), np.zeros(0), 0
+    block = store.save("columns", 0, block)
+    strength, turn = np.linalg.eigh(_inner(block, width))
+    kept = strength > max(strength[-1], 0.0) * ZERO**2
+    if not kept.any():
+        return spark.createDataFrame([], "side string, index bigint, factors array<double>"), []
+    # The block times "ortho" has orthonormal columns, and "rows" are the matrix times those.
+    ortho = turn[:, kept] / np.sqrt(strength[kept])
+    rows = store.save("rows", 0, times(_turned(block, ortho), "j", "i", ortho.shape[1]))
     while True:
-        block = store.save("columns", r, block)
-        strength, turn = np.linalg.eigh(_inner(block, width))
-        kept = strength > max(strength[-1], 0.0) * ZERO**2
-        if not kept.any():
-            return spark.createDataFrame([], "side string, index bigint, factors array<double>"), []
-        ortho = turn[:, kept] / np.sqrt(strength[kept])
-        rows = store.save("rows", r, times(_turned(block, ortho), "j", "i", ortho.shape[1]))
         squares, rotation = np.linalg.eigh(_inner(rows, ortho.shape[1]))
         kept = squares > squares[-1] * ZERO**2
         squares, rotation = squares[kept][::-1], rotation[:, kept][:, ::-1]
         values = np.sqrt(squares[:components])
         if len(values) == len(before) and (np.abs(values - before) <= accuracy * values).all():
             break
+        best, wanted = rotation[:, :width], len(values)
+        n = best.shape[1]
         # Each column goes on at about length 1, so strong components do not drown the weak ones.
-        block = times(_turned(rows, rotation / squares), "i", "j", len(squares))
-        before, width, r = values, len(squares), r + 1
+        more = times(_turned(rows, best[:, :wanted] / squares[:wanted]), "i", "j", wanted)
+        following = store.save("columns", r + 1, _beside(_turned(block, ortho @ best), n, more, wanted))
+        new = _new_directions(_inner(following, n + wanted), n)
+        if not new.shape[1]:
+            break
+        rows = store.save("rows", r + 1, _beside(_turned(rows, best), n, times(_turned(following, new), "j", "i", new.shape[1]), new.shape[1]))
+        block, ortho, before, r = following, np.hstack([np.eye(n + wanted, n), new]), values, r + 1
     rotation = rotation[:, :len(values)]
     columns = _turned(block, ortho @ rotation)
     rows = _turned(rows, rotation)

@@ -1,6 +1,7 @@
 """Components of sparse matrices against numpy, on made-up matrices and on whole tables."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -47,6 +48,14 @@ def test_factors_are_nearly_the_best(spark, scratch, rank):
     assert values == sorted(values, reverse=True)
 
 
+def test_close_components_take_few_rounds(spark, scratch):
+    cells = {(i, i): 0.995**i for i in range(60)}
+    rows = spark.createDataFrame([(*c, v) for c, v in cells.items()], "i long, j long, v double")
+    found, _ = factors.truncated_svd(spark, rows, scratch)
+    judge(collected(found), cells, 10)
+    assert len(list(Path(scratch, "rows").glob("round=*"))) <= 14
+
+
 def test_empty_matrix_has_no_factors(spark, scratch):
     found, values = factors.truncated_svd(spark, spark.createDataFrame([(1, 1, 0.0)], "i long, j long, v double"), scratch)
     assert found.count() == 0 and values == []
