@@ -5,8 +5,9 @@ one cell are close to each other. This settles most of the work by counting:
 
 * A *full* cell, with at least ``min_points`` points, holds core points only. No pair inside
   it is ever looked at, however crowded it is.
-* Any other cell has fewer than ``min_points`` points. Each point of the table meets the list
-  of such points around it, which is bounded, and partial aggregates count who is close.
+* Any other cell has fewer than ``min_points`` points. Each of these points is compared with the
+  points of the cells around it, square by square of many cells, and only the number of close
+  points in each cell goes on.
 * Two full cells are linked if any two of their points are close. Their bounding boxes tell
   this in most cases; where they do not, both cells are divided into sixteen parts and
   only pairs of parts that could still matter go on, down to parts with few points.
@@ -18,7 +19,10 @@ point, so the component search names the clusters as well.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,10 @@ from tessera.state import RoundStore
 FEW_PAIRS = 256
 #: After so many divisions two parts differ by less than a double can tell.
 MOST_LEVELS = 26
+#: Squares of 2**SQUARE by 2**SQUARE cells are compared with the points around them in one go.
+SQUARE = 4
+#: About so many pairs of points are held in memory at once.
+PAIRS_AT_ONCE = 1_000_000
 
 
 def distance(ax: str, ay: str, bx: str, by: str) -> Column:
@@ -105,6 +113,84 @@ def linked_full_cells(store: RoundStore, full: DataFrame, radius: float) -> Data
     return found.distinct()
 
 
+def count_close(rows: pa.Table, radius: float) -> pa.RecordBatch:
+    """``(id, cx, cy, full, n)`` for each asking point and each cell of its square with ``n > 0`` points close to it.
+
+    ``rows`` are whole squares, one after the other.
+    """
+    col = {name: rows[name].to_numpy() for name in rows.column_names if name != "id"}
+    square = np.stack([col["sx"], col["sy"], col["salt"]])
+    number = np.concatenate([[0], np.cumsum((square[:, 1:] != square[:, :-1]).any(axis=0))])
+    # Cells are numbered inside their square, with a margin of two cells for the points around it.
+    inner, width = 1 << SQUARE, (1 << SQUARE) + 4
+    px, py = (col[c] - (col[s] << SQUARE) + 2 for c, s in (("cx", "sx"), ("cy", "sy")))
+    code = (number * width + px) * width + py
+    asks = np.flatnonzero(col["asks"])
+    there = np.flatnonzero(~col["asks"])
+    there = there[np.argsort(code[there], kind="stable")]
+    codes, found = code[there], []
+    for i in range(-2, 3):
+        for j in range(-2, 3):
+            x, y = px[asks] + i, py[asks] + j
+            p = asks[(x >= 2) & (x < inner + 2) & (y >= 2) & (y < inner + 2)]
+            cell = code[p] + i * width + j
+            found.append((p, np.searchsorted(codes, cell), np.searchsorted(codes, cell, "right")))
+    p, first, end = (np.concatenate(part) for part in zip(*found))
+    some = end > first
+    p, first, size = p[some], first[some], (end - first)[some]
+    n, total, start = np.zeros(len(p), np.int64), np.cumsum(size), 0
+    while start < len(p):
+        done = total[start] - size[start]
+        stop = max(start + 1, int(np.searchsorted(total, done + PAIRS_AT_ONCE, "right")))
+        pair = np.repeat(np.arange(start, stop), size[start:stop])
+        other = there[np.arange(len(pair)) + done - (total - size)[pair] + first[pair]]
+        dx, dy = (col[c][p[pair]] - col[c][other] for c in ("x", "y"))
+        n[start:stop] = np.bincount(pair[np.sqrt(dx * dx + dy * dy) <= radius] - start, minlength=stop - start)
+        start = stop
+    p, cell, n = p[n > 0], there[first[n > 0]], n[n > 0]
+    ids = rows["id"].combine_chunks().take(pa.array(p))
+    return pa.RecordBatch.from_arrays([ids, *map(pa.array, (col["cx"][cell], col["cy"][cell], col["full"][cell], n))],
+                                      ["id", "cx", "cy", "full", "n"])
+
+
+def close_cells(points: DataFrame, asking: DataFrame, hot: DataFrame, radius: float) -> DataFrame:
+    """``(id, cell, full, n)``: how many ``points`` of each cell are close to each point of ``asking``.
+
+    ``hot`` are the squares with very many points. Their cells are spread whole, except for those that
+    the column ``salt`` of ``points`` divides, which may come in several rows for one point.
+    """
+    def square(dx: int, dy: int) -> Column:
+        return F.struct(F.shiftright(F.col("cell.cx") + dx, SQUARE).alias("sx"), F.shiftright(F.col("cell.cy") + dy, SQUARE).alias("sy"))
+
+    def dealt(df: DataFrame, asks: bool) -> DataFrame:
+        return df.select("square.*", "salt", "id", "x", "y", "cell.*", "full", F.lit(asks).alias("asks"))
+
+    reached = F.explode(F.array_distinct(F.array(*[square(i, j) for i in (-2, 2) for j in (-2, 2)])))
+    columns = ["id", "x", "y", "cell", "full"]
+    rows = dealt(salt_rows(points.select(*columns, "salt", square(0, 0).alias("square")), "square", hot, ["cell", "salt"]), False) \
+        .unionByName(dealt(copy_per_salt(asking.select(*columns, reached.alias("square")), "square", hot), True))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([batch.column(k).to_numpy() for k in range(3)])
+            before = np.concatenate([keys[:, :1] if last is None else last, keys[:, :-1]], axis=1)
+            starts = np.flatnonzero((keys != before).any(axis=0))
+            if len(starts):  # all squares but the last one are complete
+                yield count_close(pa.Table.from_batches([*held, batch.slice(0, starts[-1])]), radius)
+                held, batch = [], batch.slice(starts[-1])
+            held.append(batch)
+            last = keys[:, -1:]
+        if held:
+            yield count_close(pa.Table.from_batches(held), radius)
+
+    return rows.repartition("sx", "sy", "salt").sortWithinPartitions("sx", "sy", "salt") \
+        .mapInArrow(run, f"id {points.schema['id'].dataType.simpleString()}, cx bigint, cy bigint, full boolean, n bigint") \
+        .select("id", F.struct("cx", "cy").alias("cell"), "full", "n")
+
+
 def density_clusters(spark: SparkSession, points: DataFrame, state_dir: str, radius: float, min_points: int,
                      id_col: str = "point_id", x: str = "x", y: str = "y") -> DataFrame:
     """``(id_col, cluster, is_core)`` of every point with both coordinates.
@@ -126,25 +212,20 @@ def density_clusters(spark: SparkSession, points: DataFrame, state_dir: str, rad
         copy_per_salt(cells.select("cell", (F.col("n") >= min_points).alias("full")), "cell", hot), ["cell", "salt"])
     placed = store.save("points", 0, placed)
 
-    # Lists of the points in cells that are not full, for each cell they can reach: at most 25 cells' points.
     single = placed.filter(~F.col("full"))
-    lists = single.select(around("cell", 2).alias("cell"), F.struct("id", "x", "y").alias("p")) \
-        .groupBy("cell").agg(F.collect_list("p").alias("near"))
-    close = F.filter("near", lambda p: F.sqrt((p.x - F.col("x")) * (p.x - F.col("x"))
-                                              + (p.y - F.col("y")) * (p.y - F.col("y"))) <= radius)
-    met = placed.join(copy_per_salt(lists, "cell", hot), ["cell", "salt"]) \
-        .select("cell", "full", F.when(~F.col("full"), F.col("id")).alias("other"), F.explode(close).alias("p"))
-    # A full cell counts as one neighbour with many points, any other point as itself.
-    near = store.save("near", 0, met.groupBy(F.col("p.id").alias("id"), "cell", "other").agg(F.count(F.lit(1)).alias("n")))
+    squares = placed.select(F.struct(*[F.shiftright(f"cell.c{c}", SQUARE).alias(f"s{c}") for c in "xy"]).alias("square"))
+    crowded = store.save("crowded", 0, hot_keys(spark, squares, "square"))
+    near = store.save("near", 0, close_cells(placed, single, crowded, radius))
     core = store.save("core", 0, near.groupBy("id").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_points).select("id"))
 
     # Cells with core points, each under the smallest id of one.
-    single_core = single.join(core, "id", "left_semi").select("id", "cell")
+    core_points = single.join(core, "id", "left_semi")
+    single_core = core_points.select("id", "cell")
     names = store.save("names", 0, cells.filter(F.col("n") >= min_points).select("cell", F.col("first").alias("name"))
                        .unionByName(single_core.groupBy("cell").agg(F.min("id").alias("name"))))
     # Who can pass a cluster on to whom: core points near a point, as the cells they lie in.
-    givers = near.join(core.select(F.col("id").alias("other"), F.lit(True).alias("core")), "other", "left") \
-        .filter(F.col("other").isNull() | F.col("core")).select("id", "cell").distinct()
+    givers = near.filter("full").select("id", "cell") \
+        .unionByName(close_cells(core_points, single, crowded, radius).select("id", "cell")).distinct()
     givers = store.save("givers", 0, givers)
     links = givers.join(single_core.select("id", F.col("cell").alias("own")), "id").select(F.col("own").alias("one"), F.col("cell").alias("two")) \
         .unionByName(linked_full_cells(store, placed.filter("full"), radius))

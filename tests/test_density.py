@@ -51,6 +51,15 @@ def test_clusters_match_brute_force(spark, scratch, monkeypatch, few_pairs):
     assert {None} < {c for _, c, _ in expected} and any(c is not None and not core for _, c, core in expected)
 
 
+def test_close_points_are_counted_by_cell(spark, scratch, monkeypatch):
+    monkeypatch.setattr(density, "PAIRS_AT_ONCE", 1000)
+    rnd = random.Random(3)
+    rows = [(i, round(rnd.uniform(-1, 1), 3), round(rnd.uniform(-1, 1), 3)) for i in range(1000)]
+    assert clusters(spark, rows, scratch, 0.5, 150) == brute_force(rows, 0.5, 150)
+    # A row for every pair of close points would be about 150 for each point.
+    assert spark.read.parquet(f"{scratch}/near").count() <= 25 * len(rows)
+
+
 def test_no_points_make_no_clusters(spark, scratch):
     assert clusters(spark, [(1, None, None)], scratch, 1.0, 2) == set()
 
