triggering_edges: shuffle edges and arrivals once, in narrow rows

Symptom: triggering_edges shuffled 67 MB for 300,000 edges, many times what it read.
Evidence: six exchanges. Arrivals were grouped before the time join, every row carried its key and time twice, and nearly every edge had a row of its own in the table of hourly slots.
Fix: the time join takes arrivals as they are, the smallest of the latest ones counting. Only busy keys are cut into slots, found by counting buckets of keys.
Effect: at 1 GB of input CPU 985 -> 591 s, shuffle 6.92 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 3.55 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 4207 -> 2064 s, shuffle 42.01 -> 9.92 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 21.29 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 403 -> 269 MB; with hot keys, at 1 GB of input CPU 836 -> 674 s, shuffle 5.86 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 3.22 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 537 -> 310 MB.

@@ -255,7 +255,7 @@ def daily_new_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def triggering_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every edge observation with the latest earlier one that reached its source from elsewhere."""
     edges = inputs.graph_edges(spark, tables_dir).select("src", "dst", "seen_at").filter("src is not null and dst is not null")
-    arrivals = edges.filter("src <> dst").groupBy(F.col("dst").alias("src"), "seen_at").agg(F.min("src").alias("from_id"))
+    arrivals = edges.filter("src <> dst").select(F.col("dst").alias("src"), "seen_at", F.col("src").alias("from_id"))
     return timeline.latest_before(edges, arrivals, "src", "seen_at").select(
         "src", "dst", "seen_at", "mark.from_id", F.col("mark.seen_at").alias("from_seen_at"))
 

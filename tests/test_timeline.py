@@ -48,3 +48,25 @@ def test_latest_earlier_row_over_slots(spark):
     got = timeline.latest_before(left, right, "k", "at", slot_micros=20).select("k", "t", "slot", "mark.place").collect()
     expected = [(k, t, s, max((m for j, m in marks if j == k and m < t), default=None)) for k, t, s in rows]
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_quiet_keys_are_shuffled_once(spark):
+    # Made-up rows: 3,000 keys with two rows and two marks each; both marks share one moment.
+    rows = spark.range(6000).selectExpr("id % 3000 k", "timestamp_seconds(id * 7200) at", "id other")
+    marks = spark.range(6000).selectExpr("id % 3000 k", "timestamp_seconds(id % 3000 * 7200) at", "id place")
+    got = timeline.latest_before(rows, marks, "k", "at")
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.k, r.other, r.mark and r.mark.place) for r in got.collect()) == sorted(
+        (i % 3000, i, i % 3000 if i >= 3000 else None) for i in range(6000))
+
+
+def test_rows_and_marks_without_a_time_or_twice(spark):
+    at = F.timestamp_seconds("t").alias("at")
+    # Made-up rows, for a key that is busy and one that is not.
+    rows = spark.createDataFrame([(1, None), (1, 5), (1, 5), (2, 9000)], "k long, t long").select("k", at)
+    marks = spark.createDataFrame([(1, None, 1), (1, 4, 8), (1, 4, 7), (1, 4, 7), (2, 3, None), (2, 3, 6)], "k long, t long, place long") \
+        .select("k", at, "place")
+    for many in (rows, rows.unionByName(spark.range(500).select(F.lit(2).alias("k"), F.timestamp_seconds(F.col("id") - 600).alias("at")))):
+        got = timeline.latest_before(many, marks, "k", "at").filter("at is null or at > timestamp_seconds(0)")
+        assert sorted((r.k, r.at is None, r.mark and r.mark.place) for r in got.collect()) == [
+            (1, False, 7), (1, False, 7), (1, True, None), (2, False, None)]
